@@ -111,3 +111,68 @@ def approx_feature_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return long.select("season", F.col("e.feature").alias("feature"),
                        F.col("e.q")[0].alias("q10"), F.col("e.q")[1].alias("q50"),
                        F.col("e.q")[2].alias("q90"))
+
+
+# Reference SQL (DuckDB) stating what the feature jobs return.
+def _round_sql(x: str, places: int) -> str:
+    scale = float(10 ** places)
+    return f"(round_even(({x}) * {scale}, 0) / {scale})"
+
+
+def _derived_sql(games: str = str(GAMES_IN_SEASON)) -> str:
+    plain = [c for c in SCALED if c != "win_contrib"]
+    return ", ".join(
+        ["league_id", "season", "player", "tm", f"{_round_sql(f'g / {games}', 2)} AS g"]
+        + [f"CAST({c} AS DOUBLE) AS {c}" for c in plain]
+        + ["per", "ts_pct", "trb_pct", "ast_pct", "tov_pct",
+           f"{_round_sql('usg_pct / 100', 2)} AS usg_pct", "ows", "dws", "obpm", "dbpm",
+           f"{_round_sql(f'mp / 48 * g / {games} * usg_pct / 100 * wins', 1)} AS win_contrib",
+           f"{_round_sql('mp / 48', 2)} AS minutes"])
+
+
+def _features_sql(stats_sql: str, by: list[str] | None = None,
+                  games: str = str(GAMES_IN_SEASON)) -> str:
+    by = by or []
+    bounds = ", ".join(f"min({c}) AS min_{c}, max({c}) AS max_{c}" for c in SCALED)
+    group = f" GROUP BY {', '.join(by)}" if by else ""
+    join = f"JOIN b USING ({', '.join(by)})" if by else "CROSS JOIN b"
+    scaled = ", ".join(_round_sql(
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN max_{c} = min_{c} THEN 0.0 "
+        f"ELSE ({c} - min_{c}) / (max_{c} - min_{c}) END", 2) + f" AS {c}" for c in SCALED)
+    keep = [c for c in ["league_id", "season", "player", "tm", *FEATURES] if c not in SCALED]
+    return f"""
+WITH d AS (SELECT {_derived_sql(games)} FROM ({stats_sql})),
+b AS (SELECT {", ".join(by) + ", " if by else ""}{bounds} FROM d{group}),
+s AS (SELECT {", ".join(f"d.{c}" if c in by else c for c in keep)}, {scaled} FROM d {join})
+SELECT {", ".join(["league_id", "season", "player", "tm", *FEATURES])} FROM s
+WHERE win_contrib > 0"""
+
+
+def _sql(name: str) -> str:
+    from courtline.plans.season_stats import SEASON_STATS_BUILD_SQL
+    if name == "feature_table":
+        return _features_sql(SEASON_STATS_BUILD_SQL)
+    if name == "min_max_scale_by_season":
+        return _features_sql(SEASON_STATS_BUILD_SQL, ["league_id", "season"])
+    if name == "feature_table_calendar_games":
+        stats = (f"SELECT s.*, c.scheduled_games FROM ({SEASON_STATS_BUILD_SQL}) s "
+                 "LEFT JOIN season_calendar c USING (season)")
+        return _features_sql(stats, games="scheduled_games")
+    if name == "scaler_bounds":
+        rows = " UNION ALL ".join(
+            f"SELECT '{c}' AS column_name, CAST(min({c}) AS DOUBLE) AS min_value, "
+            f"CAST(max({c}) AS DOUBLE) AS max_value FROM d" for c in SCALED)
+        return f"WITH d AS (SELECT {_derived_sql()} FROM ({SEASON_STATS_BUILD_SQL})) {rows}"
+    raise KeyError(name)
+
+
+FEATURE_TABLE_SQL = _sql("feature_table")
+MIN_MAX_SCALE_BY_SEASON_SQL = _sql("min_max_scale_by_season")
+FEATURE_TABLE_CALENDAR_GAMES_SQL = _sql("feature_table_calendar_games")
+SCALER_BOUNDS_SQL = _sql("scaler_bounds")
+_LEADER_REST = ", ".join(f"{c} NULLS FIRST" for c in FEATURES if c != "win_contrib")
+WIN_CONTRIB_LEADERS_SQL = f"""
+SELECT league_id, season, position, player, tm, win_contrib FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY league_id, season ORDER BY win_contrib DESC,
+    player NULLS FIRST, tm NULLS FIRST, {_LEADER_REST}) AS INTEGER) AS position
+  FROM ({FEATURE_TABLE_SQL})) WHERE position <= 10"""

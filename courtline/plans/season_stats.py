@@ -72,3 +72,19 @@ def write_season_table(season: DataFrame, path: str) -> None:
 
 def read_season_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SEASON_SCHEMA).parquet(path).select(*SEASON_COLUMNS)
+
+
+def _season_stats_sql() -> str:
+    from courtline.plans.stat_lines import CLEAN_ADVANCED_LINES_SQL, CLEAN_STAT_LINES_SQL
+    from courtline.plans.standings import TEAM_WINS_SQL
+    stint = ", ".join(STINT_KEY)
+    cols = ", ".join([stint] + [f"pg.{c}" for c in PER_GAME_MEASURES]
+                     + [f"adv.{c}" for c in ADVANCED_MEASURES] + ["w.wins"])
+    return f"""
+WITH pg AS ({CLEAN_STAT_LINES_SQL}), adv AS ({CLEAN_ADVANCED_LINES_SQL}),
+w AS (SELECT league_id, season, tm, wins FROM ({TEAM_WINS_SQL}) WHERE tm IS NOT NULL)
+SELECT {cols} FROM pg JOIN adv USING ({stint}) LEFT JOIN w USING (league_id, season, tm)"""
+
+
+# Reference SQL (DuckDB) stating what the season table holds.
+SEASON_STATS_BUILD_SQL = _season_stats_sql()

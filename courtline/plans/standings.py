@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.text import clean_team, record_part, strip_ws, wins_from_record
@@ -65,7 +65,8 @@ def standings_record_check(spark: SparkSession, base: str) -> DataFrame:
     w = {c: record_part(F.col(c), 1) for c in ("overall", "home", "road")}
     lo = {c: record_part(F.col(c), 2) for c in ("overall", "home", "road")}
     unparsable = w["overall"].isNull() | w["home"].isNull() | w["road"].isNull()
-    mismatch = ((w["home"] + w["road"]) != w["overall"]) | ((lo["home"] + lo["road"]) != lo["overall"])
+    mismatch = (((w["home"] + w["road"]) != w["overall"])
+                | ((lo["home"] + lo["road"]) != lo["overall"]))
     too_many = (w["overall"] + lo["overall"]) > F.col("scheduled_games")
     reason = (F.when(unparsable, "unparsable").when(mismatch, "sum")
               .when(F.coalesce(too_many, F.lit(False)), "too_many_games"))
@@ -76,8 +77,6 @@ def standings_record_check(spark: SparkSession, base: str) -> DataFrame:
 
 def running_season_progress(spark: SparkSession, base: str, season: int = 2025) -> DataFrame:
     """How each team's record grew over the repeated scrapes of the running season."""
-    from pyspark.sql import Window
-
     rows = LeagueTables(spark, base).standings_rows.where(F.col("season") == season).distinct()
     per_scrape = (rows.select("league_id", clean_team(F.col("team")).alias("team"),
                               "scraped_at",
@@ -89,3 +88,57 @@ def running_season_progress(spark: SparkSession, base: str, season: int = 2025)
     return per_scrape.select("league_id", "team", "scraped_at",
                              F.dense_rank().over(order).cast("int").alias("scrape_no"),
                              "wins", "losses")
+
+
+# Reference SQL (DuckDB) stating what the standings jobs return.
+_TRIM = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+
+
+def _trim_sql(x: str) -> str:
+    return _TRIM.format(x=x)
+
+
+def _record_sql(x: str, part: int) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '[0-9]+-[0-9]+') "
+            f"THEN CAST(regexp_extract({x}, '^([0-9]+)-([0-9]+)$', {part}) AS INTEGER) END")
+
+
+_CLEAN_TEAM_SQL = _trim_sql(f"regexp_replace({_trim_sql('team')}, '\\*$', '')")
+
+TEAM_WINS_SQL = f"""
+WITH latest AS (
+  SELECT DISTINCT s.* FROM standings_rows s JOIN (
+    SELECT league_id, season, max(scraped_at) AS newest FROM standings_rows GROUP BY ALL) n
+  ON s.league_id = n.league_id AND s.season = n.season AND s.scraped_at = n.newest),
+teams AS (SELECT league_id, season, {_CLEAN_TEAM_SQL} AS team, {_record_sql("overall", 1)} AS wins
+          FROM latest),
+codes AS (SELECT DISTINCT league_id, {_trim_sql("team")} AS team, tm FROM franchise_names)
+SELECT league_id, season, team, tm, max(wins) AS wins
+FROM teams LEFT JOIN codes USING (league_id, team) GROUP BY league_id, season, team, tm"""
+
+LOOKUP_MISSES_REPORT_SQL = f"""
+SELECT league_id, team, count(DISTINCT season) AS seasons, min(season) AS first_season,
+       max(season) AS last_season
+FROM ({TEAM_WINS_SQL}) WHERE tm IS NULL GROUP BY league_id, team"""
+
+STANDINGS_RECORD_CHECK_SQL = f"""
+SELECT league_id, season, team, overall, scraped_at, reason FROM (
+  SELECT s.*, CASE
+    WHEN {_record_sql("overall", 1)} IS NULL OR {_record_sql("home", 1)} IS NULL
+      OR {_record_sql("road", 1)} IS NULL THEN 'unparsable'
+    WHEN {_record_sql("home", 1)} + {_record_sql("road", 1)} <> {_record_sql("overall", 1)}
+      OR {_record_sql("home", 2)} + {_record_sql("road", 2)} <> {_record_sql("overall", 2)}
+      THEN 'sum'
+    WHEN {_record_sql("overall", 1)} + {_record_sql("overall", 2)} > c.scheduled_games
+      THEN 'too_many_games' END AS reason
+  FROM standings_rows s LEFT JOIN season_calendar c USING (season)
+) WHERE reason IS NOT NULL"""
+
+RUNNING_SEASON_PROGRESS_SQL = f"""
+SELECT league_id, team, scraped_at,
+       CAST(dense_rank() OVER (PARTITION BY league_id, team ORDER BY scraped_at) AS INTEGER)
+         AS scrape_no, wins, losses
+FROM (SELECT league_id, {_CLEAN_TEAM_SQL} AS team, scraped_at,
+             max({_record_sql("overall", 1)}) AS wins, max({_record_sql("overall", 2)}) AS losses
+      FROM (SELECT DISTINCT * FROM standings_rows WHERE season = 2025)
+      GROUP BY ALL)"""

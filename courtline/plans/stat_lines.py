@@ -166,3 +166,92 @@ def stint_join_misses(spark: SparkSession, base: str) -> DataFrame:
     side = F.when(F.col("_adv").isNull(), F.lit("per_game")).otherwise(F.lit("advanced"))
     return (pairs.where(F.col("_pg").isNull() | F.col("_adv").isNull())
             .select(side.alias("side"), *STINT_KEY))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the cleaning jobs return; the tests compare the jobs with it.
+_SQL_DECIMAL = r"-?([0-9]+\.?[0-9]*|\.[0-9]+)"
+
+
+def _typed_sql(cells: list[str], ints: list[str], rename: dict[str, str]) -> str:
+    out = []
+    for c in cells:
+        if c in TEXT_CELLS:
+            out.append(c)
+        elif c in ints:
+            out.append(f"CASE WHEN {c} = '' THEN 0 WHEN regexp_full_match({c}, '-?[0-9]+') "
+                       f"THEN TRY_CAST({c} AS INTEGER) END AS {rename.get(c, c)}")
+        else:
+            out.append(f"CASE WHEN {c} = '' THEN 0.0 WHEN regexp_full_match({c}, "
+                       f"'{_SQL_DECIMAL}') THEN TRY_CAST({c} AS DOUBLE) END AS {rename.get(c, c)}")
+    return ", ".join(out)
+
+
+def _latest_data_rows_sql(table: str, cells: list[str]) -> str:
+    not_null = " AND ".join(f"r.{c} IS NOT NULL" for c in ["rk", *cells])
+    return f"""SELECT r.* FROM {table} r JOIN (
+      SELECT league_id, season, max(scraped_at) AS newest FROM {table} GROUP BY league_id, season
+    ) n ON r.league_id = n.league_id AND r.season = n.season AND r.scraped_at = n.newest
+    WHERE r.player IS NOT NULL AND r.rk <> 'Rk' AND {not_null}"""
+
+
+def _clean_lines_sql(table: str, cells: list[str], ints: list[str],
+                     rename: dict[str, str] | None = None) -> str:
+    rename = rename or {}
+    return f"""SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY league_id, season, player
+                               ORDER BY g DESC NULLS LAST, line_id) AS rn
+  FROM (SELECT league_id, season, {_typed_sql(cells, ints, rename)}, line_id
+        FROM ({_latest_data_rows_sql(table, cells)}) WHERE tm <> 'TOT')
+) WHERE rn = 1"""
+
+
+CLEAN_STAT_LINES_SQL = _clean_lines_sql("per_game_rows", PER_GAME_CELLS, PER_GAME_INTS)
+CLEAN_ADVANCED_LINES_SQL = _clean_lines_sql("advanced_rows", ADVANCED_CELLS, ADVANCED_INTS,
+                                            {"mp": "mp_total"})
+
+_NUMBER_CHECKS = " OR ".join(
+    f"NOT ({c} = '' OR regexp_full_match({c}, '{_SQL_DECIMAL}'))"
+    for c in PER_GAME_CELLS if c not in TEXT_CELLS)
+_SAME_ROW = ", ".join(["league_id", "season", "rk", *PER_GAME_CELLS, "scraped_at"])
+QUARANTINE_STAT_LINES_SQL = f"""
+SELECT line_id, league_id, season, reason FROM (
+  SELECT r.line_id, r.league_id, r.season, CASE
+    WHEN rk = 'Rk' THEN 'header'
+    WHEN player IS NULL THEN 'spacer'
+    WHEN NOT ({" AND ".join(f"{c} IS NOT NULL" for c in ["rk", *PER_GAME_CELLS])}) THEN 'null_cell'
+    WHEN {_NUMBER_CHECKS} THEN 'bad_number'
+    WHEN line_id > min(line_id) OVER (PARTITION BY {_SAME_ROW}) THEN 'repeat'
+    WHEN scraped_at < n.newest THEN 'stale' END AS reason
+  FROM per_game_rows r JOIN (SELECT league_id, season, max(scraped_at) AS newest
+                             FROM per_game_rows GROUP BY ALL) n USING (league_id, season)
+) WHERE reason IS NOT NULL"""
+
+NAMESAKE_REPORT_SQL = f"""
+SELECT league_id, season, player, count(DISTINCT (pos, age)) AS identities, count(*) AS rows
+FROM (SELECT DISTINCT * EXCLUDE (line_id)
+      FROM ({_latest_data_rows_sql("per_game_rows", PER_GAME_CELLS)}) WHERE tm <> 'TOT')
+GROUP BY league_id, season, player HAVING count(DISTINCT (pos, age)) > 1"""
+
+
+def _names_sql(table: str) -> str:
+    return f"""SELECT DISTINCT r.league_id, r.season, r.player FROM {table} r JOIN (
+      SELECT league_id, season, max(scraped_at) AS newest FROM {table} GROUP BY ALL) n
+      ON r.league_id = n.league_id AND r.season = n.season AND r.scraped_at = n.newest
+      WHERE r.player IS NOT NULL AND r.rk <> 'Rk'"""
+
+
+NAME_VARIANT_REPORT_SQL = f"""
+WITH pg AS ({_names_sql("per_game_rows")}), adv AS ({_names_sql("advanced_rows")})
+SELECT DISTINCT pg.league_id, pg.season, pg.player AS per_game_name, adv.player AS advanced_name
+FROM pg JOIN adv ON pg.league_id = adv.league_id AND pg.season = adv.season
+ AND trim(nfc_normalize(pg.player), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160))
+   = trim(nfc_normalize(adv.player), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160))
+WHERE pg.player <> adv.player"""
+
+_STINT = ", ".join(STINT_KEY)
+STINT_JOIN_MISSES_SQL = f"""
+WITH pg AS ({CLEAN_STAT_LINES_SQL}), adv AS ({CLEAN_ADVANCED_LINES_SQL})
+SELECT 'per_game' AS side, {_STINT} FROM (SELECT {_STINT} FROM pg ANTI JOIN adv USING ({_STINT}))
+UNION ALL
+SELECT 'advanced' AS side, {_STINT} FROM (SELECT {_STINT} FROM adv ANTI JOIN pg USING ({_STINT}))"""

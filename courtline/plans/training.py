@@ -50,3 +50,34 @@ def season_split_three_way(spark: SparkSession, base: str) -> DataFrame:
     hash order of whole seasons (seed 42, k 4)."""
     return season_split(training_set(spark, base)).select(
         F.col("season").cast("int"), "split")
+
+
+def _training_sql() -> str:
+    from courtline.plans.features import FEATURE_TABLE_SQL
+    from courtline.plans.votes import AWARD_VOTES_BUILD_SQL, TOP5_VOTES_PER_SEASON_SQL
+    top = TOP5_VOTES_PER_SEASON_SQL.replace(
+        "SELECT league_id, season, position, player, tm, pts_won, share FROM",
+        "SELECT league_id, season, player, age, tm, first, share FROM", 1)
+    assert top != TOP5_VOTES_PER_SEASON_SQL and AWARD_VOTES_BUILD_SQL in top
+    feature_cols = ", ".join(f"f.{c}" for c in FEATURES)
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in
+                            ["league_id", "season", "player", "age", "tm", "first", "share",
+                             *FEATURES])
+    return f"""
+WITH v AS ({top}), f AS ({FEATURE_TABLE_SQL}),
+j AS (SELECT v.league_id, v.season, v.player, v.age, v.tm, v.first, v.share, {feature_cols}
+      FROM v JOIN f ON v.league_id = f.league_id AND v.season = f.season
+       AND v.player = f.player AND v.tm = f.tm)
+SELECT league_id, season, player, age, tm,
+       CAST(dense_rank() OVER (PARTITION BY league_id, season ORDER BY share DESC) AS INTEGER)
+         AS actual_rank, first, share, {", ".join(FEATURES)}
+FROM j WHERE {not_null}"""
+
+
+# Reference SQL (DuckDB) stating what the training table and its split hold.
+TRAINING_SET_SQL = _training_sql()
+SEASON_SPLIT_THREE_WAY_SQL = f"""
+SELECT CAST(season AS INTEGER) AS season,
+       CASE WHEN pos <= 2 THEN 'valid' WHEN pos <= 4 THEN 'test' ELSE 'train' END AS split
+FROM (SELECT season, row_number() OVER (ORDER BY md5('42:' || CAST(season AS VARCHAR)), season)
+        AS pos FROM (SELECT DISTINCT season FROM ({TRAINING_SET_SQL})))"""

@@ -93,3 +93,46 @@ def share_consistency_check(spark: SparkSession, base: str) -> DataFrame:
     checked = ballots.withColumn("expected", expected)
     failing = (F.col("pts_max") == 0) | (F.abs(F.col("share") - F.col("expected")) > 0.0005)
     return checked.where(failing).select(*GROUP, "player", "share", "expected")
+
+
+# Reference SQL (DuckDB) stating what the ballot jobs return.
+_VOTE_SELECT = ", ".join(f"coalesce({c}, 0.0) AS {c}" if c in ZERO_WHEN_MISSING else c
+                         for c in VOTE_COLUMNS)
+AWARD_VOTES_BUILD_SQL = f"SELECT {_VOTE_SELECT} FROM (SELECT DISTINCT * FROM award_ballots)"
+_REST = [c for c in VOTE_COLUMNS if c not in ("league_id", "season", "pts_won", "player", "tm")]
+_TOP_ORDER = ", ".join(["pts_won DESC", "player NULLS FIRST", "tm NULLS FIRST",
+                        *[f"{c} NULLS FIRST" for c in _REST]])
+TOP5_VOTES_PER_SEASON_SQL = f"""
+SELECT league_id, season, position, player, tm, pts_won, share FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY league_id, season ORDER BY {_TOP_ORDER})
+                 AS INTEGER) AS position
+  FROM ({AWARD_VOTES_BUILD_SQL})) WHERE position <= 5"""
+DENSE_RANK_SHARE_BY_SEASON_SQL = f"""
+SELECT league_id, season, player, tm, share,
+       CAST(dense_rank() OVER (PARTITION BY league_id, season ORDER BY share DESC) AS INTEGER)
+         AS rank
+FROM ({AWARD_VOTES_BUILD_SQL})"""
+AVERAGE_RANK_SHARE_BY_SEASON_SQL = f"""
+SELECT league_id, season, player, tm, share,
+       rank() OVER (PARTITION BY league_id, season ORDER BY share DESC)
+       + (count(*) OVER (PARTITION BY league_id, season, share) - 1) / 2.0 AS avg_rank
+FROM ({AWARD_VOTES_BUILD_SQL})"""
+DENSE_RANK_SHARE_GLOBAL_SQL = f"""
+SELECT league_id, season, player, share2,
+       CAST(dense_rank() OVER (ORDER BY share2 DESC) AS INTEGER) AS rank
+FROM (SELECT *, round_even(share * 100.0, 0) / 100.0 AS share2 FROM ({AWARD_VOTES_BUILD_SQL}))"""
+_WINNER_REST = [c for c in VOTE_COLUMNS
+                if c not in ("league_id", "season", "share", "first", "player")]
+AWARD_WINNERS_SQL = f"""
+SELECT league_id, season, player, tm, share, first FROM (
+  SELECT *, row_number() OVER (PARTITION BY league_id, season ORDER BY share DESC, first DESC,
+    player NULLS FIRST, {", ".join(f"{c} NULLS FIRST" for c in _WINNER_REST)}) AS rn
+  FROM ({AWARD_VOTES_BUILD_SQL})) WHERE rn = 1"""
+BALLOT_COUNTS_PER_SEASON_SQL = f"""
+SELECT league_id, season, count(*) AS rows, sum(first) AS first_votes, max(pts_max) AS pts_max
+FROM ({AWARD_VOTES_BUILD_SQL}) GROUP BY league_id, season"""
+SHARE_CONSISTENCY_CHECK_SQL = """
+SELECT league_id, season, player, share, expected FROM (
+  SELECT *, CASE WHEN pts_max <> 0 THEN round_even(pts_won / pts_max * 1000.0, 0) / 1000.0 END
+    AS expected FROM award_ballots)
+WHERE pts_max = 0 OR abs(share - expected) > 0.0005"""
