@@ -74,6 +74,33 @@ def read_season_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SEASON_SCHEMA).parquet(path).select(*SEASON_COLUMNS)
 
 
+# CSV options that make a write/read round trip exact: RFC 4180 quoting, no
+# white-space trimming, NULL as an unquoted empty field and '' as a quoted one.
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": '""',
+    "encoding": "UTF-8", "multiLine": "true",
+}
+
+
+def write_season_csv(season: DataFrame, path: str) -> None:
+    """The season table as CSV files with one header line each, no row index."""
+    season.select(*SEASON_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_season_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read season CSV files back with the fixed season schema."""
+    return spark.read.schema(SEASON_SCHEMA).options(**CSV_OPTIONS).csv(path)
+
+
+def season_csv_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """The season table written as CSV with a header and read back with its schema."""
+    from courtline.session import work_dir
+    path = f"{work_dir(spark, 'season-csv')}/season_stats"
+    write_season_csv(season_stats_build(spark, base), path)
+    return read_season_csv(spark, path)
+
+
 def _season_stats_sql() -> str:
     from courtline.plans.stat_lines import CLEAN_ADVANCED_LINES_SQL, CLEAN_STAT_LINES_SQL
     from courtline.plans.standings import TEAM_WINS_SQL

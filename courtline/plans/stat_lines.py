@@ -168,6 +168,27 @@ def stint_join_misses(spark: SparkSession, base: str) -> DataFrame:
             .select(side.alias("side"), *STINT_KEY))
 
 
+def approx_distinct_players(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated number of distinct player names per league over all scrapes.
+
+    HyperLogLog++ sketches (1% relative standard deviation) merge map-side,
+    so no league's names are ever gathered in one place.
+    """
+    rows = data_rows(LeagueTables(spark, base).per_game_rows)
+    return rows.groupBy("league_id").agg(
+        F.approx_count_distinct("player", rsd=0.01).alias("players"))
+
+
+def approx_points_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of points per game per season,
+    over cleaned main-team lines (rank error 1/10000)."""
+    lines = clean_stat_lines(spark, base)
+    q = F.percentile_approx("pts", [0.5, 0.9, 0.99], 10000)
+    per_season = lines.groupBy("season").agg(q.alias("q"))
+    return per_season.select("season", F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"),
+                             F.col("q")[2].alias("q99"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the cleaning jobs return; the tests compare the jobs with it.
 _SQL_DECIMAL = r"-?([0-9]+\.?[0-9]*|\.[0-9]+)"
