@@ -16,6 +16,7 @@ from courtline.functions.numbers import round_half_even
 from courtline.operators.ranking import top_n
 from courtline.operators.scaling import bounds_long, min_max_bounds, min_max_scale
 from courtline.plans.season_stats import season_stats_df
+from courtline.session import materialize
 from courtline.sources.tables import LeagueTables
 
 ID_COLUMNS = ["league_id", "season", "player", "tm"]
@@ -52,9 +53,11 @@ def features_from_stats(stats: DataFrame, by: Sequence[str] = (),
     """Derived, scaled (globally or per ``by`` group) and filtered to win_contrib > 0.
 
     The filter runs after the scaler's bounds are taken, as scaling is fitted
-    on every input row.
+    on every input row. The derived rows are materialised first: the bounds
+    and the scaled rows both read them, and the season table behind them is
+    built once rather than once per branch.
     """
-    scaled = min_max_scale(derive(stats, games), SCALED, by)
+    scaled = min_max_scale(materialize(derive(stats, games)), SCALED, by)
     return scaled.where(F.col("win_contrib") > 0).select(*ID_COLUMNS, *FEATURES)
 
 

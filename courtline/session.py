@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution re-plans joins from
 # runtime sizes (broadcast only when a side is measured small, split skewed
@@ -69,3 +69,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For a result that several branches of one plan read (rows and their own
+    aggregate): the upstream shuffles run once instead of once per branch,
+    and the lineage of later stages stops at the written files, so a lost
+    executor costs a re-read, not a recompute from the raw scrapes.
+    """
+    spark = df.sparkSession
+    root = _checkpoint_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
