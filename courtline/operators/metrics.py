@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from courtline.functions.numbers import round_half_even
 from courtline.operators.ranking import average_rank_desc
@@ -51,24 +47,35 @@ def weighted_rank_error(df: DataFrame, pred: str, actual: str,
 def correlation_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair, diagonal included.
 
-    Rows with a NULL in any of ``columns`` are left out, so on NULL-free input
-    every pair uses all rows. The p x p matrix comes from Spark ML's
-    correlation, one tree-aggregated pass over the rows; a constant column
-    gives NULL (never NaN). Output: col_a, col_b, corr.
+    Each pair uses the rows where both of its columns are not NULL. Every row
+    is unfolded into its p(p+1)/2 unordered (x, y) pairs by two array
+    explodes inside the scan's stage, and one grouped aggregation keyed by the pair takes population
+    variances and covariance: combined map-side, so each task ships one
+    partial row per pair and the shuffle stays p(p+1)/2 rows per task
+    however many rows there are. Fewer than two rows or a constant column
+    gives NULL. Output: col_a, col_b, corr.
     """
     columns = list(columns)
-    spark = df.sparkSession
-    vectors = VectorAssembler(inputCols=columns, outputCol="_v").transform(
-        df.select(*[F.col(c).cast("double") for c in columns]).na.drop("any")).select("_v")
-    schema = T.StructType([T.StructField("col_a", T.StringType()),
-                           T.StructField("col_b", T.StringType()),
-                           T.StructField("corr", T.DoubleType())])
-    if vectors.limit(2).count() < 2:
-        return spark.createDataFrame([(a, b, None) for a in columns for b in columns], schema)
-    matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
-    rows = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            v = float(matrix[i, j])
-            rows.append((a, b, None if math.isnan(v) else v))
-    return spark.createDataFrame(rows, schema)
+    p = len(columns)
+    names = F.array(*[F.lit(c) for c in columns])
+    values = df.select(F.array(*[F.col(c).cast("double") for c in columns]).alias("v"))
+    firsts = values.select("v", F.posexplode("v").alias("i", "x"))
+    # For column i, the columns i..p-1 as the second of the pair.
+    unfolded = firsts.select(
+        "i", "x", F.posexplode(F.slice("v", F.col("i") + 1, F.lit(p) - F.col("i")))
+        .alias("k", "y")).select(
+        F.element_at(names, F.col("i") + 1).alias("col_a"),
+        F.element_at(names, F.col("i") + F.col("k") + 1).alias("col_b"), "x", "y")
+    both = unfolded.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = both.groupBy("col_a", "col_b").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("cov"),
+        (F.var_pop("x") * F.var_pop("y")).alias("spread"))
+    corr = F.when((F.col("n") >= 2) & (F.col("spread") > 0),
+                  F.try_divide(F.col("cov"), F.sqrt(F.col("spread"))))
+    upper = stats.select("col_a", "col_b", corr.alias("corr"))
+    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
+    # Pairs with no row where both are present still get a (NULL) row.
+    every_pair = df.sparkSession.createDataFrame(
+        [(a, b) for a in columns for b in columns], "col_a string, col_b string")
+    return every_pair.join(upper.unionByName(lower), ["col_a", "col_b"], "left")
