@@ -42,7 +42,14 @@ class LinearFit:
 
 
 def centred_moments(df: DataFrame, features: list[str], label: str):
-    """Row count, means, centred Gram matrix X'X and X'y, by two aggregations."""
+    """Row count, means, centred Gram matrix X'X and X'y, by two aggregations.
+
+    The second pass unfolds every row's centred values into its products with
+    the values after it (two array explodes in the scan's stage) and sums them
+    grouped by the (i, j) position: combined map-side, so each task ships one
+    partial sum per entry of the (p+1) x (p+1) upper triangle, and only that
+    triangle reaches the driver.
+    """
     cols = [*features, label]
     first = df.agg(F.count(F.lit(1)).alias("n"),
                    *[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
@@ -50,21 +57,20 @@ def centred_moments(df: DataFrame, features: list[str], label: str):
     if n == 0:
         raise ValueError("no rows to fit")
     means = {c: float(first[c]) for c in cols}
-    centred = {c: F.col(c).cast("double") - F.lit(means[c]) for c in cols}
+    size = len(cols)
+    centred = df.select(F.array(*[F.col(c).cast("double") - F.lit(means[c]) for c in cols])
+                        .alias("v"))
+    firsts = centred.select("v", F.posexplode("v").alias("i", "x"))
+    products = firsts.select(
+        "i", "x", F.posexplode(F.slice("v", F.col("i") + 1, F.lit(size) - F.col("i")))
+        .alias("k", "y"))
+    sums = (products.groupBy("i", (F.col("i") + F.col("k")).alias("j"))
+            .agg(F.sum(F.col("x") * F.col("y")).alias("s")).collect())
+    full = np.zeros((size, size))
+    for row in sums:
+        full[row["i"], row["j"]] = full[row["j"], row["i"]] = float(row["s"] or 0.0)
     p = len(features)
-    sums = []
-    for i in range(p):
-        for j in range(i, p):
-            sums.append(F.sum(centred[features[i]] * centred[features[j]]).alias(f"g_{i}_{j}"))
-        sums.append(F.sum(centred[features[i]] * centred[label]).alias(f"c_{i}"))
-    second = df.agg(*sums).first()
-    gram = np.zeros((p, p))
-    xty = np.zeros(p)
-    for i in range(p):
-        for j in range(i, p):
-            gram[i, j] = gram[j, i] = float(second[f"g_{i}_{j}"])
-        xty[i] = float(second[f"c_{i}"])
-    return n, means, gram, xty
+    return n, means, full[:p, :p], full[:p, p]
 
 
 def min_norm_solve(gram: np.ndarray, xty: np.ndarray) -> np.ndarray:

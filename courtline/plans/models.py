@@ -21,7 +21,7 @@ from courtline.operators.split import attach_split, hash_order_split, seeded_sam
 from courtline.plans.features import FEATURES, features_from_stats
 from courtline.plans.season_stats import season_stats_df
 from courtline.plans.training import NUMERIC_COLUMNS, season_split, training_set_df
-from courtline.session import work_dir
+from courtline.session import materialize, work_dir
 from courtline.sources.tables import LeagueTables
 
 GROUP = ["league_id", "season"]
@@ -59,14 +59,20 @@ class ShareModels:
         return self._memo("training", build)
 
     def linear_split(self) -> DataFrame:
-        """Training rows labelled test (first 4 seasons in hash order) or train."""
-        split = hash_order_split(self.training, "season", SPLIT_SEED,
-                                 parts=(("test", HELD_OUT_SEASONS),), rest="train")
-        return attach_split(self.training, split)
+        """Training rows labelled test (first 4 seasons in hash order) or train;
+        written once, as every fit, prediction and report reads it."""
+        def build():
+            split = hash_order_split(self.training, "season", SPLIT_SEED,
+                                     parts=(("test", HELD_OUT_SEASONS),), rest="train")
+            return materialize(attach_split(self.training, split))
+        return self._memo("linear_split", build)
 
     def three_way_split(self) -> DataFrame:
-        return attach_split(self.training, season_split(self.training, SPLIT_SEED,
-                                                        HELD_OUT_SEASONS))
+        """Training rows labelled valid, test or train by whole seasons; written once."""
+        def build():
+            return materialize(attach_split(
+                self.training, season_split(self.training, SPLIT_SEED, HELD_OUT_SEASONS)))
+        return self._memo("three_way_split", build)
 
     def linear(self, alpha: float) -> LinearFit:
         def build():
