@@ -259,3 +259,31 @@ def season_sample_seeded(spark: SparkSession, base: str, k: int = 4,
     if bounds["lo"] is None:
         return seeded_sample(spark, 0, -1, 0, seed)
     return seeded_sample(spark, int(bounds["lo"]), int(bounds["hi"]), k, seed)
+
+
+def _correlation_matrix_sql() -> str:
+    """Pearson correlation of every ordered pair of the training table's numeric
+    columns, over the rows where both are present; NULL for fewer than two such
+    rows or a constant column."""
+    from courtline.plans.training import TRAINING_SET_SQL
+    cols = NUMERIC_COLUMNS
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    aggs, entries = [], []
+    for k, (a, b) in enumerate(pairs):
+        both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+        aggs.append(f"count(CASE WHEN {both} THEN 1 END) AS n{k}, "
+                    f"covar_pop(CASE WHEN {both} THEN {a} END, CASE WHEN {both} THEN {b} END)"
+                    f" AS c{k}, "
+                    f"var_pop(CASE WHEN {both} THEN {a} END) * "
+                    f"var_pop(CASE WHEN {both} THEN {b} END) AS s{k}")
+        value = f"CASE WHEN n{k} >= 2 AND s{k} > 0 THEN c{k} / sqrt(s{k}) END"
+        entries.append(f"{{'col_a': '{a}', 'col_b': '{b}', 'corr': {value}}}")
+        if a != b:
+            entries.append(f"{{'col_a': '{b}', 'col_b': '{a}', 'corr': {value}}}")
+    return (f"WITH t AS ({TRAINING_SET_SQL}), m AS (SELECT {', '.join(aggs)} FROM t) "
+            f"SELECT e.col_a, e.col_b, CAST(e.corr AS DOUBLE) AS corr "
+            f"FROM (SELECT unnest([{', '.join(entries)}]) AS e FROM m)")
+
+
+# Reference SQL (DuckDB) for the correlation matrix.
+CORRELATION_MATRIX_SQL = _correlation_matrix_sql()
