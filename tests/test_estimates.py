@@ -13,7 +13,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from courtline.plans import models, stat_lines
+from courtline.plans import features, models, stat_lines
 from tests.conftest import duck_for
 
 
@@ -58,3 +58,28 @@ def test_seeded_season_draw_matches_python_sampler(spark):
     got = [r["season"] for r in
            models.season_sample_seeded(spark, base).orderBy("draw").collect()]
     assert got == want
+
+
+def test_feature_quantiles_within_one_percent_rank(spark):
+    base = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    feature_rows = duck_for(base).execute(features.FEATURE_TABLE_SQL)
+    names = [d[0] for d in feature_rows.description]
+    values = {}
+    for row in feature_rows.fetchall():
+        record = dict(zip(names, row))
+        for f in features.FEATURES:
+            if record[f] is not None:
+                values.setdefault((record["season"], f), []).append(record[f])
+    rows = features.approx_feature_quantiles(spark, base).collect()
+    seasons = {season for season, _ in values}
+    assert {(r["season"], r["feature"]) for r in rows} == \
+        {(s, f) for s in seasons for f in features.FEATURES}
+    for r in rows:
+        column = sorted(values.get((r["season"], r["feature"]), []))
+        if not column:
+            assert r["q10"] is None and r["q50"] is None and r["q90"] is None
+            continue
+        n = len(column)
+        for name, p in (("q10", 0.1), ("q50", 0.5), ("q90", 0.9)):
+            lo, hi = bisect_left(column, r[name]) + 1, bisect_right(column, r[name])
+            assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1, (r["season"], name)
