@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,45 +40,39 @@ def build_session(master: str | None = None, app: str = "courtline",
     return spark
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and every executor can reach.
+
+    This is ``spark.checkpoint.dir``. Where that is unset, a folder inside the
+    session's warehouse takes its place, which Spark already needs to share.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach "
-            "(a shared file system or object store)")
-    # Local mode only: one machine, so a private folder under the system
-    # temporary directory is visible to every task.
-    root = tempfile.mkdtemp(prefix="courtline-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
+        spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of one job, below the shared checkpoint folder."""
-    root = _checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    """A fresh folder for one run of one job, below the shared folder."""
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+def materialize(df: DataFrame, name: str = "rows") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it from there.
 
-    For a result that several branches of one plan read (rows and their own
-    aggregate): the upstream shuffles run once instead of once per branch,
-    and the lineage of later stages stops at the written files, so a lost
-    executor costs a re-read, not a recompute from the raw scrapes.
+    For a result that several branches of one plan read: the upstream shuffles
+    run once, readers prune columns, and the lineage of later stages stops at
+    the written files, so a lost executor costs a re-read. Two tables stored
+    this way also join safely on hot keys, because adaptive execution splits
+    the large partitions of a join only when both sides come straight from a
+    shuffle of stored rows.
     """
-    spark = df.sparkSession
-    root = _checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = f"{work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
