@@ -34,8 +34,8 @@ from courtline.session import materialize
 
 LENGTH = 100  # bytes that must repeat
 GRAM = 32
-SHARD_BYTES = 3_000_000  # what one suffix array covers
-PIECE_BYTES = 1_000_000  # of text that is hashed in one step
+SHARD_BYTES = 1_000_000  # what one suffix array covers
+PIECE_BYTES = 120_000  # of text that is hashed in one step; the arrays then fit a processor cache
 LAST = 2**63 - 1
 
 BASE = 0x9E3779B97F4A7C15
@@ -86,7 +86,7 @@ def names(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def batches_of(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Texts in steps of about a megabyte: first text, joined bytes and sizes."""
+    """Texts in steps of PIECE_BYTES: first text, joined bytes and sizes."""
     sizes = np.array([len(t) for t in texts], np.int64)
     step = np.cumsum(sizes) // PIECE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(texts)]

@@ -20,7 +20,7 @@ def induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarr
     """
     counts = np.bincount(text)
     starts = np.cumsum(counts) - counts
-    order = np.zeros(len(text), np.int64)
+    order = np.zeros(len(text), np.int32)
     present = np.flatnonzero(counts)
     by_letter = np.split(seeds, np.searchsorted(text[seeds], np.arange(1, len(counts))))
 
