@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.components import components
-from courtline.llm.text import read_documents, text_digest, without_rows
+from courtline.llm.text import read_documents, steps, text_digest, without_rows
 from courtline.session import materialize
 
 SHINGLE_WORDS = 5
@@ -32,6 +32,7 @@ DEPTHS = [6, 5, 4]  # prefix lengths; the last finds 99.98 % of the pairs of sim
 RECALL = 0.999
 BLOCK_SHINGLES = 2_000_000  # what one task compares at once
 BLOCK_TEXTS = 2_000
+STEP_CHARS = 1_000_000  # of text that a worker hashes at once
 SEED = 5
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -95,27 +96,36 @@ def lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 def forest(text: Column) -> Column:
     """Prefix keys of a text column, depth by depth; an empty array for texts without words."""
-    @F.arrow_udf("array<long>")
-    def keys_of(column: pa.Array) -> pa.Array:
-        texts = [t or "" for t in column.to_pylist()]
+    def keys_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         has = np.array([bool(t.encode("utf-8", "replace").split()) for t in texts])
-        return lists(forest_keys(texts).ravel(), has * len(DEPTHS) * TREES)
+        return forest_keys(texts).ravel(), has * len(DEPTHS) * TREES
 
-    return keys_of(text)
+    return by_steps(keys_of)(text)
 
 
 def shingle_set(text: Column) -> Column:
-    @F.arrow_udf("array<long>")
-    def set_of(column: pa.Array) -> pa.Array:
-        hashes, counts = shingle_hashes([t or "" for t in column.to_pylist()])
+    def sets_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        hashes, counts = shingle_hashes(texts)
         owner = np.repeat(np.arange(len(counts)), counts)
         order = np.lexsort((hashes, owner))
         hashes, owner = hashes[order], owner[order]
         new = np.ones(len(hashes), bool)
         new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-        return lists(hashes[new], np.bincount(owner[new], minlength=len(counts)))
+        return hashes[new], np.bincount(owner[new], minlength=len(counts))
+
+    return by_steps(sets_of)(text)
+
+
+def by_steps(hashes_of):
+    """A column function from texts to lists of hashes that holds few texts at a time."""
+    @F.arrow_udf("array<long>")
+    def column_of(column: pa.Array) -> pa.Array:
+        texts = [t or "" for t in column.to_pylist()]
+        parts = [hashes_of(texts[a:b]) for a, b in steps([len(t) for t in texts], STEP_CHARS)]
+        return lists(*map(np.concatenate, zip(*parts, strict=True))) if parts else \
+            pa.array([], pa.list_(pa.int64()))
 
-    return set_of(text)
+    return column_of
 
 
 def similarities(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.suffix_array import repeats_previous, suffix_array
-from courtline.llm.text import read_documents, text_digest
+from courtline.llm.text import read_documents, steps, text_digest
 from courtline.session import materialize
 
 LENGTH = 100  # bytes that must repeat
@@ -88,11 +88,8 @@ def names(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def batches_of(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Texts in steps of PIECE_BYTES: first text, joined bytes and sizes."""
     sizes = np.array([len(t) for t in texts], np.int64)
-    step = np.cumsum(sizes) // PIECE_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(texts)]
-    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        if b > a:
-            yield a, np.frombuffer(b"".join(texts[a:b]), np.uint8), sizes[a:b]
+    for a, b in steps(sizes.tolist(), PIECE_BYTES):
+        yield a, np.frombuffer(b"".join(texts[a:b]), np.uint8), sizes[a:b]
 
 
 def as_bytes(column: pa.Array) -> list[bytes]:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.text import read_documents
+from courtline.llm.text import read_documents, steps
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -35,7 +35,7 @@ UNIGRAM, MERGES = 1, 2
 SEGMENT = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 LONG_SEGMENT = 64  # characters; longer ones are merged one by one with a heap
 LATTICE_CELLS = 1_000_000
-BATCH_CHARS = 12_000_000
+BATCH_CHARS = 4_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 LEAD_BITS = 21
 LEAD_SHIFT = np.uint64(64 - LEAD_BITS)
@@ -260,10 +260,10 @@ def encode(text: Column, pieces: Pieces) -> Column:
     @F.arrow_udf("array<int>")
     def ids_of(column: pa.Array) -> pa.Array:
         texts = [t or "" for t in column.to_pylist()]
-        volume = np.cumsum([len(t) for t in texts]) // BATCH_CHARS
-        cuts = (np.flatnonzero(np.diff(volume)) + 1).tolist()
         parts = [encode_texts(texts[a:b], pieces)
-                 for a, b in zip([0, *cuts], [*cuts, len(texts)], strict=True)]
+                 for a, b in steps([len(t) for t in texts], BATCH_CHARS)]
+        if not parts:
+            return pa.array([], pa.list_(pa.int32()))
         ids, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
         offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,16 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
+def steps(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
+    """Cut a batch into runs of rows, (first, end), of about ``limit`` in total size."""
+    first = total = 0
+    for end, size in enumerate(sizes, 1):
+        total += size
+        if total >= limit or end == len(sizes):
+            yield first, end
+            first, total = end, 0
+
+
 def without_rows(docs: DataFrame, dropped: DataFrame, repeated: DataFrame,
                  digest=text_digest) -> DataFrame:
     """``docs`` less the dropped rows, with one row for each repeated document.
