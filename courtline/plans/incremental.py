@@ -3,11 +3,10 @@
 Each run fingerprints the inputs of every league-season (row count, newest
 scrape and an order-free sum of row hashes per scraped table, plus the
 league's team-name mapping), compares them with the fingerprints stored by
-the last run, and rebuilds only the seasons holding a changed league-season.
-The season table is partitioned by season and those partitions are replaced
-with a dynamic partition overwrite; the fingerprints are written after the
-data, so a run stopped in between is simply redone by the next run, and a
-run with no new input writes nothing.
+the last run, and rebuilds only the changed league-seasons. Their rows and
+fingerprints take effect together, also where no rows are left, so a run stopped
+in between is simply redone by the next one, and a run with no new input writes
+nothing.
 """
 
 from __future__ import annotations
@@ -16,22 +15,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from courtline.plans.season_stats import (SEASON_COLUMNS, read_season_table,
-                                          season_stats_from_lines, write_season_table)
+from courtline.plans.season_stats import SEASON_SCHEMA, season_stats_from_lines
 from courtline.plans.stat_lines import clean_advanced_lines_df, clean_stat_lines_df
 from courtline.plans.standings import team_wins_df
-from courtline.session import work_dir
+from courtline.session import materialize, work_dir
 from courtline.sources.tables import LeagueTables
-from courtline.streaming.common import table_exists
+from courtline.sources.versions import read_groups, read_rows, replace_groups
 
 GROUP = ["league_id", "season"]
-FINGERPRINTS = T.StructType([
-    T.StructField("league_id", T.LongType()), T.StructField("season", T.IntegerType()),
-    T.StructField("fingerprint", T.StringType()),
-])
-
 
 def _table_print(df: DataFrame, by: list[str], tag: str) -> DataFrame:
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(20,0)")
@@ -55,32 +47,30 @@ def input_fingerprints(tables: LeagueTables) -> DataFrame:
         .alias("fingerprint"))
 
 
-def merge_season_table(spark: SparkSession, tables: LeagueTables, table: str) -> list[int]:
-    """Bring the season table at ``table`` up to date; returns the seasons rebuilt."""
-    prints_path = f"{table}/_fingerprints"
-    data_path = f"{table}/data"
-    current = input_fingerprints(tables).checkpoint(eager=True)
-    if table_exists(spark, prints_path):
-        stored = spark.read.schema(FINGERPRINTS).parquet(prints_path)
-        changed = current.join(stored, [*GROUP, "fingerprint"], "left_anti")
-    else:
+def merge_season_table(spark: SparkSession, tables: LeagueTables, table: str) -> int:
+    """Bring the season table at ``table`` up to date; returns how many league-seasons changed."""
+    current = materialize(input_fingerprints(tables), "fingerprints")
+    stored = read_groups(spark, table)
+    if stored is None:
         changed = current
-    # Seasons are a small, fixed span: the list of changed ones fits the driver.
-    seasons = sorted(r["season"] for r in changed.select("season").distinct().collect())
-    if not seasons:
-        return []
+    else:
+        gone = (stored.where("fingerprint <> ''").join(current, GROUP, "left_anti")
+                .select(*GROUP, F.lit("").alias("fingerprint")))
+        changed = current.join(stored, [*GROUP, "fingerprint"], "left_anti").unionByName(gone)
+    changed = materialize(changed, "changed")
+    count = changed.count()
+    if not count:
+        return 0
 
     def of_changed(df: DataFrame) -> DataFrame:
-        return df.where(F.col("season").isin(seasons))
+        return df.join(changed, GROUP, "left_semi")
 
     rebuilt = season_stats_from_lines(
         clean_stat_lines_df(of_changed(tables.per_game_rows)),
         clean_advanced_lines_df(of_changed(tables.advanced_rows)),
         team_wins_df(of_changed(tables.standings_rows), tables.franchise_names))
-    write_season_table(rebuilt, data_path)
-    (current.where(F.col("season").isin(seasons)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(prints_path))
-    return seasons
+    replace_groups(table, rebuilt, changed, GROUP)
+    return count
 
 
 def incremental_season_merge(spark: SparkSession, base: str) -> DataFrame:
@@ -89,4 +79,4 @@ def incremental_season_merge(spark: SparkSession, base: str) -> DataFrame:
     tables = LeagueTables(spark, base)
     merge_season_table(spark, tables, table)
     merge_season_table(spark, tables, table)
-    return read_season_table(spark, f"{table}/data").select(*SEASON_COLUMNS)
+    return read_rows(spark, table, SEASON_SCHEMA, GROUP)

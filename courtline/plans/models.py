@@ -1,8 +1,7 @@
 """Vote-share models: fits, held-out predictions, reports and running-season scores.
 
-The training table is materialised once per session and base folder (a
-reliable checkpoint in the shared checkpoint folder), so every fit and report
-reads the same snapshot and no lineage reaches back to the raw scrapes.
+Each job stores the training table once in the shared folder, so all of its fits
+and reports read the same snapshot, and the next job sees new scrapes.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from courtline.operators.split import attach_split, hash_order_split, seeded_sam
 from courtline.plans.features import FEATURES, features_from_stats
 from courtline.plans.season_stats import season_stats_df
 from courtline.plans.training import NUMERIC_COLUMNS, season_split, training_set_df
-from courtline.session import materialize, work_dir
+from courtline.session import materialize
 from courtline.sources.tables import LeagueTables
 
 GROUP = ["league_id", "season"]
@@ -54,8 +53,7 @@ class ShareModels:
     @property
     def training(self) -> DataFrame:
         def build():
-            work_dir(self.spark, "training")  # makes sure a checkpoint folder is set
-            return training_set_df(self.tables).checkpoint(eager=True)
+            return materialize(training_set_df(self.tables), "training")
         return self._memo("training", build)
 
     def linear_split(self) -> DataFrame:
@@ -100,20 +98,13 @@ class ShareModels:
     def running_season_features(self, season: int = RUNNING_SEASON) -> DataFrame:
         """The running season's lines through the feature rules, scaled on themselves,
         keeping players with more than half the games and half the minutes."""
-        stats = season_stats_df(self.tables).where(F.col("season") == season)
-        features = features_from_stats(stats)
+        features = features_from_stats(season_stats_df(self.tables, season))
         return features.where((F.col("g") > 0.5) & (F.col("minutes") > 0.5))
 
 
-_MODELS: dict[tuple[str, str], ShareModels] = {}
-
-
 def share_models(spark: SparkSession, base: str) -> ShareModels:
-    """The fitted models for ``base`` in this session (fitted once, then reused)."""
-    key = (spark.sparkContext.applicationId, base)
-    if key not in _MODELS:
-        _MODELS[key] = ShareModels(spark, base)
-    return _MODELS[key]
+    """Models over the tables as they are now; each is fitted once for one job."""
+    return ShareModels(spark, base)
 
 
 def leaders(scored: DataFrame, n: int = 5) -> DataFrame:

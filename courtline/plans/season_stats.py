@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from courtline.plans.stat_lines import (STINT_KEY, clean_advanced_lines_df, clean_stat_lines_df,
                                         stint_pairs)
 from courtline.plans.standings import team_wins_df
+from courtline.session import materialize, work_dir
 from courtline.sources.tables import LeagueTables
 
 PER_GAME_MEASURES = [
@@ -35,22 +36,34 @@ SEASON_SCHEMA = season_schema()
 def season_stats_from_lines(per_game: DataFrame, advanced: DataFrame,
                             wins: DataFrame) -> DataFrame:
     """Matched stint pairs with the team's wins (NULL when no team row matches)."""
-    pairs = stint_pairs(per_game.drop("line_id"), advanced.drop("line_id", "mp_total"))
-    matched = pairs.where(F.col("_pg") & F.col("_adv"))
+    matched = per_game.drop("line_id").join(advanced.drop("line_id", "mp_total"), STINT_KEY)
     team = wins.where(F.col("tm").isNotNull()).select("league_id", "season", "tm", "wins")
     return matched.join(team, ["league_id", "season", "tm"], "left").select(*SEASON_COLUMNS)
 
 
-def season_stats_df(tables: LeagueTables) -> DataFrame:
+def season_stats_df(tables: LeagueTables, season: int | None = None) -> DataFrame:
+    """Season statistics of one season, or of all; a single season is all that is read then."""
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if season is None else rows.where(F.col("season") == season)
+
     return season_stats_from_lines(
-        clean_stat_lines_df(tables.per_game_rows),
-        clean_advanced_lines_df(tables.advanced_rows),
-        team_wins_df(tables.standings_rows, tables.franchise_names))
+        clean_stat_lines_df(wanted(tables.per_game_rows)),
+        clean_advanced_lines_df(wanted(tables.advanced_rows)),
+        team_wins_df(wanted(tables.standings_rows), tables.franchise_names))
 
 
 def season_stats_build(spark: SparkSession, base: str) -> DataFrame:
-    """Season statistics for every season: joined lines with team wins attached."""
-    return season_stats_df(LeagueTables(spark, base))
+    """Season statistics for every season: joined lines with team wins attached.
+
+    The number of lines without a partner is stored beside the season table.
+    """
+    tables = LeagueTables(spark, base)
+    per_game = materialize(clean_stat_lines_df(tables.per_game_rows), "clean-lines")
+    advanced = materialize(clean_advanced_lines_df(tables.advanced_rows), "advanced-lines")
+    materialize(join_miss_counts(per_game, advanced), "join-misses")
+    return materialize(season_stats_from_lines(
+        per_game, advanced, team_wins_df(tables.standings_rows, tables.franchise_names)),
+        "season-stats", ["season"])
 
 
 def join_miss_counts(per_game: DataFrame, advanced: DataFrame) -> DataFrame:
@@ -62,18 +75,6 @@ def join_miss_counts(per_game: DataFrame, advanced: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("misses")))
 
 
-def write_season_table(season: DataFrame, path: str) -> None:
-    """Write the season table partitioned by season; only the seasons present in
-    ``season`` are replaced (dynamic partition overwrite), others stay."""
-    (season.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("season").parquet(path))
-
-
-def read_season_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SEASON_SCHEMA).parquet(path).select(*SEASON_COLUMNS)
-
-
 # CSV options that make a write/read round trip exact: RFC 4180 quoting, no
 # white-space trimming, NULL as an unquoted empty field and '' as a quoted one.
 CSV_OPTIONS = {
@@ -95,7 +96,6 @@ def read_season_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def season_csv_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """The season table written as CSV with a header and read back with its schema."""
-    from courtline.session import work_dir
     path = f"{work_dir(spark, 'season-csv')}/season_stats"
     write_season_csv(season_stats_build(spark, base), path)
     return read_season_csv(spark, path)

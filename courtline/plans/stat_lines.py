@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.numbers import cell_to_double, cell_to_int, is_number_cell
 from courtline.functions.text import nfc_stripped
 from courtline.operators.latest import latest_scrape, newest_per_group
 from courtline.operators.ranking import arg_max
+from courtline.session import materialize
 from courtline.sources.tables import ADVANCED_CELLS, PER_GAME_CELLS, LeagueTables
 
 KEY = ["league_id", "season", "player"]
@@ -31,7 +32,7 @@ SEASON_TOTAL = "TOT"
 
 def data_rows(rows: DataFrame) -> DataFrame:
     """Rows that hold a player: not a spacer (player NULL), not a repeated header."""
-    return rows.where(F.col("player").isNotNull() & (F.col("rk") != "Rk"))
+    return rows.where(F.col("player").isNotNull() & ~F.col("rk").eqNullSafe("Rk"))
 
 
 def no_null_cell(cells: list[str]):
@@ -78,12 +79,27 @@ def clean_advanced_lines_df(advanced_rows: DataFrame) -> DataFrame:
 
 def clean_stat_lines(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned per-game lines: one typed main-team line per player, league and season."""
-    return clean_stat_lines_df(LeagueTables(spark, base).per_game_rows)
+    lines = clean_stat_lines_df(LeagueTables(spark, base).per_game_rows)
+    return materialize(lines, "clean-lines", ["season"])
 
 
 def clean_advanced_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Cleaned advanced lines (season minutes as mp_total), one per player, league and season."""
-    return clean_advanced_lines_df(LeagueTables(spark, base).advanced_rows)
+    """Cleaned advanced lines (season minutes as mp_total), one per player, league and season.
+
+    Rows that hold no line are stored beside them with the reason.
+    """
+    rows = LeagueTables(spark, base).advanced_rows
+    materialize(rows.select("line_id", "league_id", "season",
+                            no_line_reason(ADVANCED_CELLS).alias("reason"))
+                .where("reason IS NOT NULL"), "advanced-quarantine")
+    return materialize(clean_advanced_lines_df(rows), "advanced-lines", ["season"])
+
+
+def no_line_reason(cells: list[str]) -> Column:
+    """Why a scraped row holds no player's line, or NULL."""
+    return (F.when(F.col("rk") == "Rk", "header")
+            .when(F.col("player").isNull(), "spacer")
+            .when(~no_null_cell(cells), "null_cell"))
 
 
 def quarantine_df(rows: DataFrame, cells: list[str]) -> DataFrame:
@@ -100,9 +116,7 @@ def quarantine_df(rows: DataFrame, cells: list[str]) -> DataFrame:
     checked = rows.join(newest, ["league_id", "season"], "left").withColumn(
         "_first", first_of_repeat)
     bad_number = reduce(lambda a, b: a | b, [~is_number_cell(F.col(c)) for c in numeric])
-    reason = (F.when(F.col("rk") == "Rk", "header")
-              .when(F.col("player").isNull(), "spacer")
-              .when(~no_null_cell(cells), "null_cell")
+    reason = (no_line_reason(cells)
               .when(bad_number, "bad_number")
               .when(F.col("line_id") > F.col("_first"), "repeat")
               .when(F.col("scraped_at") < F.col("_newest"), "stale"))
@@ -112,7 +126,8 @@ def quarantine_df(rows: DataFrame, cells: list[str]) -> DataFrame:
 
 def quarantine_stat_lines(spark: SparkSession, base: str) -> DataFrame:
     """Scraped per-game rows set aside before loading, with the first reason that applies."""
-    return quarantine_df(LeagueTables(spark, base).per_game_rows, PER_GAME_CELLS)
+    return materialize(quarantine_df(LeagueTables(spark, base).per_game_rows, PER_GAME_CELLS),
+                       "quarantine")
 
 
 def namesake_report(spark: SparkSession, base: str) -> DataFrame:
@@ -259,7 +274,7 @@ def _names_sql(table: str) -> str:
     return f"""SELECT DISTINCT r.league_id, r.season, r.player FROM {table} r JOIN (
       SELECT league_id, season, max(scraped_at) AS newest FROM {table} GROUP BY ALL) n
       ON r.league_id = n.league_id AND r.season = n.season AND r.scraped_at = n.newest
-      WHERE r.player IS NOT NULL AND r.rk <> 'Rk'"""
+      WHERE r.player IS NOT NULL AND r.rk IS DISTINCT FROM 'Rk'"""
 
 
 NAME_VARIANT_REPORT_SQL = f"""

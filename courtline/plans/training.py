@@ -9,6 +9,7 @@ from courtline.operators.ranking import dense_rank_desc
 from courtline.operators.split import hash_order_split
 from courtline.plans.features import FEATURES, feature_table_df
 from courtline.plans.votes import top_votes_df, votes_df
+from courtline.session import materialize
 from courtline.sources.tables import LeagueTables
 
 GROUP = ["league_id", "season"]
@@ -36,7 +37,7 @@ def training_set_df(tables: LeagueTables) -> DataFrame:
 
 def training_set(spark: SparkSession, base: str) -> DataFrame:
     """Top five vote getters of every league-season with features and actual rank."""
-    return training_set_df(LeagueTables(spark, base))
+    return materialize(training_set_df(LeagueTables(spark, base)), "training")
 
 
 def season_split(training: DataFrame, seed: int = 42, k: int = 4) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.numbers import round_half_even
 from courtline.operators.ranking import average_rank_desc, dense_rank_desc, top_n
+from courtline.session import materialize
 from courtline.sources.tables import AWARD_BALLOTS, LeagueTables
 
 GROUP = ["league_id", "season"]
@@ -25,7 +26,7 @@ def votes_df(award_ballots: DataFrame) -> DataFrame:
 
 def award_votes_build(spark: SparkSession, base: str) -> DataFrame:
     """The clean votes table: every distinct ballot row once, missing numbers as 0."""
-    return votes_df(LeagueTables(spark, base).award_ballots)
+    return materialize(votes_df(LeagueTables(spark, base).award_ballots), "votes", ["season"])
 
 
 def _total_order() -> list:

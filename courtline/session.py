@@ -63,7 +63,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialize(df: DataFrame, name: str = "rows") -> DataFrame:
+def materialize(df: DataFrame, name: str = "rows", partition_by: list[str] | None = None
+                ) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it from there.
 
     For a result that several branches of one plan read: the upstream shuffles
@@ -74,5 +75,5 @@ def materialize(df: DataFrame, name: str = "rows") -> DataFrame:
     shuffle of stored rows.
     """
     path = f"{work_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(partition_by or []).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

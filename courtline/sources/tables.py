@@ -92,6 +92,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "franchise_names": FRANCHISE_NAMES,
     "award_ballots": AWARD_BALLOTS,
     "stat_pages": STAT_PAGES,
+    "season_pages": STAT_PAGES,
     "season_calendar": SEASON_CALENDAR,
 }
 

@@ -1,7 +1,6 @@
 """Keep cleaned main-team stat lines current while per-game scrapes stream in.
 
-Two tables, both partitioned by season, carry the state between
-micro-batches: the raw rows of the newest scrape of every league-season, and
+Two tables carry the state between micro-batches: the raw rows of the newest scrape of every league-season, and
 the cleaned lines derived from them. A batch touches only the league-seasons
 it holds: their stored raw rows and the batch's rows are merged, the newest
 scrape wins (rows of an older scrape arriving late are dropped), and those
@@ -16,9 +15,10 @@ from pyspark.sql import types as T
 
 from courtline.operators.latest import latest_scrape
 from courtline.plans.stat_lines import clean_stat_lines_df
-from courtline.session import work_dir
+from courtline.session import materialize, work_dir
 from courtline.sources.tables import PER_GAME_ROWS, table_path
-from courtline.streaming.common import read_stream, run_available, table_exists
+from courtline.sources.versions import read_rows, replace_groups
+from courtline.streaming.common import read_stream, run_available
 
 GROUP = ["league_id", "season"]
 
@@ -31,34 +31,12 @@ def _clean_schema(spark: SparkSession) -> T.StructType:
 def merge_scrape_batch(spark: SparkSession, batch: DataFrame, raw_path: str,
                        clean_path: str) -> None:
     """Fold one batch of scraped rows into the raw-latest and cleaned tables."""
-    touched = batch.select(*GROUP).distinct()
-    if table_exists(spark, raw_path):
-        stored = spark.read.schema(PER_GAME_ROWS).parquet(raw_path) \
-            .join(touched, GROUP, "left_semi")
-        candidates = stored.unionByName(batch).dropDuplicates(["line_id"])
-    else:
-        candidates = batch.dropDuplicates(["line_id"])
-    newest = latest_scrape(candidates).checkpoint(eager=True)
-    _replace_groups(spark, raw_path, newest, touched, PER_GAME_ROWS)
-    cleaned = clean_stat_lines_df(newest)
-    _replace_groups(spark, clean_path, cleaned, touched, _clean_schema(spark))
-
-
-def _replace_groups(spark: SparkSession, path: str, rows: DataFrame, touched: DataFrame,
-                    schema: T.StructType) -> None:
-    """Make the league-seasons in ``touched`` hold exactly ``rows`` in the table."""
-    columns = [f.name for f in schema.fields]
-    rows = rows.select(*columns)
-    if table_exists(spark, path):
-        seasons = touched.select("season").distinct()
-        current = spark.read.schema(schema).parquet(path).select(*columns) \
-            .join(seasons, "season", "left_semi")
-        merged = current.join(touched, GROUP, "left_anti").unionByName(rows)
-    else:
-        merged = rows
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("season").parquet(path))
+    touched = materialize(batch.select(*GROUP).distinct(), "touched")
+    stored = read_rows(spark, raw_path, PER_GAME_ROWS, GROUP).join(touched, GROUP, "left_semi")
+    candidates = stored.unionByName(batch.select(*stored.columns)).dropDuplicates(["line_id"])
+    newest = materialize(latest_scrape(materialize(candidates, "candidates")), "newest")
+    replace_groups(raw_path, newest, touched, GROUP)
+    replace_groups(clean_path, clean_stat_lines_df(newest), touched, GROUP)
 
 
 def start_latest_stat_lines(spark: SparkSession, source: str, root: str,
@@ -81,9 +59,7 @@ def start_latest_stat_lines(spark: SparkSession, source: str, root: str,
 
 
 def read_clean_lines(spark: SparkSession, root: str) -> DataFrame:
-    schema = _clean_schema(spark)
-    return spark.read.schema(schema).parquet(f"{root}/clean_lines").select(
-        *[f.name for f in schema.fields])
+    return read_rows(spark, f"{root}/clean_lines", _clean_schema(spark), GROUP)
 
 
 def stream_latest_stat_lines(spark: SparkSession, base: str) -> DataFrame:

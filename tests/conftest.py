@@ -21,8 +21,10 @@ def data_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[4]", app="courtline-tests", shuffle_partitions=8)
+def spark(tmp_path_factory) -> SparkSession:
+    shared = str(tmp_path_factory.mktemp("shared"))
+    session = build_session("local[4]", app="courtline-tests", shuffle_partitions=8, extra={
+        "spark.checkpoint.dir": shared, "spark.sql.warehouse.dir": f"{shared}/warehouse"})
     yield session
     session.stop()
 
