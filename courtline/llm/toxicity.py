@@ -9,8 +9,8 @@ by cosine, give the score, and their ids are the evidence.
 
 Only the text decides a score. Texts without any marked term, empty and null
 ones among them, get the share of toxic texts among such labelled documents.
-Terms, weights and that share are counted over all labelled documents kept for
-learning; examples are a bounded sample of them. Repeated rows get equal scores,
+Learning uses at most ``LABELLED`` documents with labels, drawn by a hash of
+their ids, so the labels can be sent to where the texts are. Repeated rows get equal scores,
 ties go to the example that comes first, and an empty table gives no rows.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from courtline.llm.text import read_documents
 from courtline.session import materialize
 
+LABELLED = 50_000  # labelled documents to learn from
 TERMS = 8_000  # the most telling terms kept
 EXAMPLES = 4_000  # labelled documents of each class in the index
 MIN_LIFT = 3.0  # how much likelier a term must make label 1
@@ -148,8 +149,10 @@ def held_out(doc_id: Column) -> Column:
 
 def score_documents(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_documents(spark, tables)
-    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
-    learned = docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out(F.col("doc_id")))
+    labels = (spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
+              .where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED))
+    learned = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     return score(docs, learn(learned)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "evidence")
