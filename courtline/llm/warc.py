@@ -2,8 +2,9 @@
 
 Each page becomes three records: a response (or a revisit of an equal payload
 that is stored elsewhere), its request and its metadata. Request and metadata
-name the response through ``WARC-Concurrent-To``. Reading joins the records of a transaction by that name,
-wherever they lie, and gives one nested row per capture.
+name the response through ``WARC-Concurrent-To``. Reading joins the records of
+a transaction by that name, wherever they lie, and gives one nested row per
+capture.
 
 Null html is an empty payload, and a null url an empty one. Payloads are equal
 when their bytes are. Among equal payloads of at least 100 bytes, the smallest
@@ -153,7 +154,10 @@ def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
     path = f"{work_dir(spark, 'archives')}/warc"
     write_pages(spark.read.parquet(f"{tables}/pages.parquet"), path)
     page_id = F.regexp_extract(F.col("metadata.payload").cast("string"), r"page-id: (-?\d+)", 1)
-    pages = materialize(captures(materialize(read_records(spark, path), "records")).select(
+    # Reading takes each page's size and digest; only the metadata are looked at after that.
+    records = read_records(spark, path).withColumn(
+        "payload", F.when(F.col("type") == "metadata", F.col("payload")))
+    pages = materialize(captures(materialize(records, "records")).select(
         page_id.try_cast("long").alias("page_id"), F.col("response.payload_bytes"),
         F.col("response.payload_sha256").alias("payload_digest"),
         F.col("response.type").alias("record_type")), "captures")
