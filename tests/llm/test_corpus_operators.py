@@ -182,6 +182,18 @@ def test_archived_pages_come_back(spark, tmp_path):
     assert by_id["page-id: 4"].response.type == by_id["page-id: 3"].response.type == "response"
 
 
+def test_archived_pages_are_described_in_full(spark, tmp_path):
+    bodies = {5: "é" * 60, 2: "é" * 60, 9: "é" * 60, 3: "short", 4: "short", 6: None, 7: "x" * 5000}
+    (spark.createDataFrame([(i, f"http://a.test/{i}", t) for i, t in bodies.items()],
+                           "page_id long, url string, html string")
+     .write.parquet(f"{tmp_path}/pages.parquet"))
+    got = {r.page_id: tuple(r)[1:] for r in warc.archive_pages(spark, str(tmp_path)).collect()}
+    assert got == {
+        i: (len((t or "").encode()), hashlib.sha256((t or "").encode()).hexdigest(),
+            "revisit" if i in (5, 9) else "response", 2 if i in (5, 9) else None)
+        for i, t in bodies.items()}
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(1)
     for _ in range(100):
