@@ -167,6 +167,17 @@ def test_toxic_words_are_learned_from_examples(spark, none):
     assert toxicity.score(none, index).count() == 0
 
 
+def test_rare_forms_of_a_toxic_word_add_up(spark):
+    rng = random.Random(3)  # "grobulo" with an ending stands in for the forms of an insult
+    rows = [(i, " ".join([word(rng) for _ in range(30)]
+                         + [f"grobulo{word(rng)}" for _ in range(3 * (i % 8 == 0))]),
+             int(i % 8 == 0)) for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxicity.learn(frame.where("doc_id < 300"))
+    scored = found(toxicity.score(frame.where("doc_id >= 300"), index))
+    assert all((scored[i].score >= 0.3) == bool(label) for i, _, label in rows[300:])
+
+
 def test_archived_pages_come_back(spark, tmp_path):
     body = "<p>café\r\n\r\nWARC/1.1\r\n</p>" * 9
     rows = [(5, "http://a.test/x?y", body), (2, "http://b.test", body), (3, None, "short"),
