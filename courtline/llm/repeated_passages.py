@@ -8,7 +8,9 @@ The smallest hash of a 32-byte string inside each 100-byte string names the
 shard where it is compared, so equal strings always meet. Only strings whose
 smallest hash occurs twice travel, with the bytes around them. Each shard sorts
 its suffixes by induced sorting and reads off which strings repeat from the
-common prefixes of neighbours.
+common prefixes of neighbours. A name with more passages than one shard should
+hold, such as that of a line in many texts, is dealt out by the strings
+themselves.
 
 Null texts are empty, and texts under 100 bytes lose nothing. A later copy of a
 whole text is removed whole without further search. Rows repeated with the same
@@ -176,6 +178,30 @@ def earliest_strings(table: pa.Table) -> pa.Table:
                      "places": sizes - LENGTH + 1})
 
 
+def earliest_of_crowded(distinct: DataFrame) -> DataFrame:
+    """What ``earliest_strings`` gives, for names whose passages are too many for one shard.
+
+    Each string goes its own way by digest, and only its earliest place is kept.
+    """
+    places = F.octet_length("passage") - LENGTH + 1
+    digests = F.transform(F.sequence(F.lit(1), places), lambda at: F.unhex(F.md5(
+        F.substring(F.col("passage"), at, F.lit(LENGTH)))))
+    earliest = (distinct.select("name", "code", "doc", "text_no", "start",
+                                F.posexplode(digests).alias("place", "string"))
+                .groupBy("string").agg(F.min(F.struct(
+                    "doc", "text_no", F.col("start") + F.col("place"), "name", "code", "place"))
+                    .alias("first")))
+    mine = (earliest.groupBy("first.name", "first.code")
+            .agg(F.sort_array(F.collect_list("first.place")).alias("own")))
+    edges = F.flatten(F.transform("own", lambda at: F.array(at, at + 1)))
+    return (distinct.select("name", "code", F.col("doc").alias("first_doc"),
+                            F.col("text_no").alias("first_text"),
+                            F.col("start").alias("first_start"), places.cast("long").alias("places"))
+            .join(mine, ["name", "code"], "left")
+            .select("name", "code", "first_doc", "first_text", "first_start",
+                    F.coalesce(edges, F.array().cast("array<int>")).alias("mine"), "places"))
+
+
 def strip(text: Column, spans: Column) -> Column:
     """What is left of a text without the bytes in ``spans``: removed, runs and the rest."""
     @F.arrow_udf("struct<n_removed: long, n_spans: long, rest: binary>")
@@ -221,12 +247,20 @@ def repeated_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = F.min(F.struct("doc", "text_no", "start")).alias("first")
     distinct = materialize(passages.groupBy("name", "code", "passage").agg(first)
                            .select("name", "code", "passage", "first.*"), "distinct-passages")
-    volume = distinct.agg(F.coalesce(F.sum(F.octet_length("passage")), F.lit(0))).first()[0]
+    sizes = distinct.groupBy("name").agg(F.sum(F.octet_length("passage")).alias("bytes"))
+    # Each crowded name fills a shard, so they are far fewer than the passages.
+    volume, crowded = sizes.agg(
+        F.coalesce(F.sum("bytes"), F.lit(0)),
+        F.collect_list(F.when(F.col("bytes") > SHARD_BYTES, F.col("name")))).first()
     shard = F.pmod(F.xxhash64("name"), F.lit(volume // SHARD_BYTES + 1))
-    earliest = materialize(
-        distinct.groupBy(shard.alias("shard")).applyInArrow(
-            earliest_strings, "name long, code long, first_doc long, first_text long, "
-                              "first_start long, mine array<int>, places long"), "earliest")
+    earliest = (distinct.where(~F.col("name").isin(crowded)).groupBy(shard.alias("shard"))
+                .applyInArrow(earliest_strings,
+                              "name long, code long, first_doc long, first_text long, "
+                              "first_start long, mine array<int>, places long"))
+    if crowded:
+        earliest = earliest.unionByName(
+            earliest_of_crowded(distinct.where(F.col("name").isin(crowded))))
+    earliest = materialize(earliest, "earliest")
 
     own = ((F.col("doc") == F.col("first_doc")) & (F.col("text_no") == F.col("first_text"))
            & (F.col("start") == F.col("first_start")))

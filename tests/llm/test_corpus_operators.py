@@ -213,9 +213,8 @@ def test_suffixes_are_sorted():
         assert suffix_array.suffix_array(text, 1000).tolist() == order
 
 
-def test_repeated_bytes_are_removed_as_by_brute_force(docs, none):
-    got, seen = found(repeated_passages.remove_repeats(docs)), set()
-    rows = {r[0]: r[1] for r in sample_rows() if r[0] is not None}
+def assert_repeats_removed(got, rows):
+    seen = set()
     for i, text in sorted(rows.items()):
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
@@ -226,9 +225,31 @@ def test_repeated_bytes_are_removed_as_by_brute_force(docs, none):
         assert bytes(got[i].rest) == bytes(np.frombuffer(data, np.uint8)[~gone])
         assert got[i].n_removed == gone.sum()
         assert got[i].n_spans == (np.diff(np.append(0, gone.astype(int))) == 1).sum()
+
+
+def test_repeated_bytes_are_removed_as_by_brute_force(docs, none):
+    got = found(repeated_passages.remove_repeats(docs))
+    assert_repeats_removed(got, {r[0]: r[1] for r in sample_rows() if r[0] is not None})
     assert repeated_passages.remove_repeats(none).count() == 0
 
 
+def test_a_line_of_many_texts_does_not_fill_one_shard(spark, monkeypatch):
+    rng = random.Random(8)
+    line = " ".join(word(rng) for _ in range(40))
+    rows = {i: " ".join([*(word(rng) for _ in range(20)), line[:90 if i % 3 else 130],
+                         *(word(rng) for _ in range(20))]) for i in range(400)}
+    whole = repeated_passages.earliest_strings
+
+    def bounded(table):
+        assert table["passage"].nbytes < 20_000
+        return whole(table)
+
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 5_000)
+    monkeypatch.setattr(repeated_passages, "earliest_strings", bounded)
+    frame = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    assert_repeats_removed(found(repeated_passages.remove_repeats(frame)), rows)
+
+
 def test_tokens_equal_the_library_and_decode_to_the_text(docs, none):
     from sentencepiece import SentencePieceProcessor
 
