@@ -2,10 +2,10 @@
 
 Each text gets one MinHash signature per tree, and texts that share a prefix of
 it meet in a node of that tree. The join starts with long prefixes, compares
-the texts of each node exactly, and shortens the prefix until the links found
-account for the target recall. The share of links still missing follows from
-the similarity of those found: a pair of similarity s shares a prefix of d
-values in one of t trees with probability 1 - (1 - s**d)**t.
+the texts of each node exactly, and shortens the prefix until pairs of the
+lowest similarity that counts are found with the target recall. A pair of
+similarity s shares a prefix of d values in one of t trees with probability
+1 - (1 - s**d)**t. So the links found elsewhere don't decide whether a pair is.
 
 Two texts are linked when the Jaccard similarity of their sets of 5-word
 shingles is 0.8 or more. Texts of one to four words have a single shingle of
@@ -164,8 +164,6 @@ def compare_block(level: int):
     A pair is compared in the first tree where it meets, and not again when a
     shorter prefix brings it together once more.
     """
-    depth = DEPTHS[level]
-
     def compare(table: pa.Table) -> pa.Table:
         ids = table["text_id"].to_numpy()
         tree, one, two = (table[c][0].as_py() for c in ("tree", "one", "two"))
@@ -183,13 +181,9 @@ def compare_block(level: int):
             sets = table["shingles"].combine_chunks()
             likeness = similarities(sets.flatten().to_numpy(), sets.value_lengths().to_numpy())
             new &= likeness >= SIMILARITY - 1e-6
-            found = 1 - (1 - likeness.astype(float) ** depth) ** TREES
-            expected = np.where(new, 1 / np.maximum(found, 1e-9), 0)
-        else:
-            expected = np.zeros(new.shape)
         linked = new | new.T
         return pa.table({"text_id": ids, "root": local_roots(linked, ids),
-                         "links": linked.sum(1), "expected": expected.sum(1)})
+                         "links": linked.sum(1)})
 
     return compare
 
@@ -230,7 +224,7 @@ def links_at(texts: DataFrame, sets_of, level: int) -> DataFrame:
     return (dealt.join(sets, "text_id")
             .groupBy("tree", "key", "one", "two")
             .applyInArrow(compare_block(level),
-                          "text_id long, root long, links long, expected double"))
+                          "text_id long, root long, links long"))
 
 
 def join_similar(docs: DataFrame) -> DataFrame:
@@ -255,11 +249,10 @@ def join_similar(docs: DataFrame) -> DataFrame:
         return materialize(sets.join(compared, "text_id"), "shingle-sets")
 
     found = None
-    for level in range(len(DEPTHS)):
+    for level, depth in enumerate(DEPTHS):
         links = materialize(links_at(compared, sets_of, level), "links")
         found = links if found is None else found.unionByName(links)
-        have, expected = found.agg(F.sum("links") / 2, F.sum("expected")).first()
-        if not have or have >= RECALL * expected:
+        if 1 - (1 - SIMILARITY ** depth) ** TREES >= RECALL:
             break
     roots = components(found.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy(F.col("text_id").alias("node")).agg(F.sum("links").alias("links"))

@@ -130,6 +130,16 @@ def test_similar_texts_are_linked_as_by_brute_force(docs, none):
     assert ngram_join.join_similar(none).count() == 0
 
 
+def test_borderline_links_do_not_depend_on_other_texts(spark):
+    rng = random.Random(6)
+    texts = []
+    for _ in range(400):  # pairs of similarity 0.8: 4 of 36 shingles differ on each side
+        words = [word(rng) + word(rng) for _ in range(40)]
+        texts += [" ".join(words), " ".join([*words[:-4], *(word(rng) + "x" for _ in range(4))])]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.links == 1 for r in ngram_join.join_similar(frame).collect())
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(10, 60)] + [(3, 59)]
     roots = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long"))
