@@ -32,7 +32,6 @@ NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of "
             "this software and associated documentation files"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "it under the terms of the GNU General Public License as published by the Free "
                 "Software Foundation, either version 3 of the License"),
     ("GPL-2.0", "it under the terms of the GNU General Public License as published by the Free "
@@ -44,9 +43,45 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 "
-                  "International License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose "
+            "with or without fee is hereby granted"),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose "
+            "with or without fee is hereby granted"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
 ]
+# These leave out the first words, which the GNU notices share, so that 0.8 tells them apart.
+NOTICES += [
+    (name, f"of the GNU {kind} General Public License as published by the Free Software "
+           f"Foundation, either version {version} of the License")
+    for name, kind, version in [("LGPL-3.0", "Lesser", "3"), ("LGPL-2.1", "Lesser", "2.1"),
+                                ("AGPL-3.0", "Affero", "3")]]
+
+# Names by which short declarations call a licence, whatever verb comes before them.
+NAMES = {
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"],
+    "BSD": ["BSD 3-Clause License", "BSD 2-Clause License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+} | {f"{short}-{version}": [f"GNU {kind}General Public License{sign}{version.removesuffix('.0')}"
+                            for sign in (" v", " version ")]
+     for short, kind, version in [("GPL", "", "3.0"), ("GPL", "", "2.0"), ("AGPL", "Affero ", "3.0"),
+                                  ("LGPL", "Lesser ", "3.0"), ("LGPL", "Lesser ", "2.1")]}
+NOTICES += [(name, f"{lead} the {called}") for name, all_names in NAMES.items()
+            for called in all_names for lead in ("under", "of")]
+# Shorter names need a verb to make five words.
+NOTICES += [(name, f"{lead} the {name} License") for name in ("MIT", "ISC", "BSD") for lead in (
+    "licensed under", "distributed under", "available under", "published under",
+    "provided under", "is under", "terms of")]
+NOTICES += [("ISC", "released under the ISC License"), ("BSD", "released under the BSD License")]
+NOTICES += [
+    (f"CC-{short}-{version}", f"Creative Commons {kind} {version} {scope} License")
+    for short, kind in [
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+        ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+    for version, scope in [("4.0", "International"), ("3.0", "Unported")]]
 
 
 def shingles(text: Column) -> Column:
@@ -82,7 +117,10 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataF
     # The templates are an argument of the job, so this is a few hundred numbers at most.
     known = templates.agg(F.array_distinct(F.flatten(F.collect_list("template"))),
                           F.array_sort(F.collect_set("stride"))).first()
-    vocabulary, strides = F.array(*map(F.lit, known[0])), F.array(*map(F.lit, known[1]))
+    strides = F.array(*map(F.lit, known[1]))
+
+    def has_known(hashes: Column) -> Column:
+        return F.exists(hashes, lambda h: h.isin(known[0]))
 
     def windows(hashes: Column, stride: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), stride)
@@ -90,10 +128,10 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataF
             F.transform(starts, lambda at: F.struct(
                 stride.alias("stride"), at.alias("at"),
                 F.slice(hashes, at, stride * 2).alias("window"))),
-            lambda w: F.arrays_overlap(w["window"], vocabulary))
+            lambda w: has_known(w["window"]))
 
     cut = (docs.select("doc_id", shingles(F.col("text")).alias("hashes"))
-           .where(F.arrays_overlap("hashes", vocabulary))
+           .where(has_known(F.col("hashes")))
            .select("doc_id", F.inline(F.flatten(
                F.transform(strides, lambda stride: windows(F.col("hashes"), stride))))))
     signed = cut.select("*", F.inline(bands(F.col("window"))))

@@ -113,6 +113,27 @@ def test_licence_notices_are_found_in_any_surroundings(spark, none):
     assert license_scan.scan(none).count() == 0
 
 
+def test_usual_wordings_name_one_licence(spark):
+    wordings = [
+        ("MIT", "This project is licensed under the MIT License"),
+        ("Apache-2.0", "Licensed under the Apache License 2.0"),
+        ("GPL-2.0", "Distributed under the GNU General Public License version 2"),
+        ("LGPL-2.1", "redistribute it and/or modify it under the terms of the GNU Lesser General "
+                     "Public License as published by the Free Software Foundation; either version "
+                     "2.1 of the License, or (at your option) any later version."),
+        ("AGPL-3.0", "it under the terms of the GNU Affero General Public License as published by "
+                     "the Free Software Foundation, either version 3 of the License"),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike "
+                         "4.0 International License."),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose "
+                "with or without fee is hereby granted, provided that"),
+    ]
+    rows = spark.createDataFrame([(i, f"one two. {text} three four") for i, (_, text) in
+                                  enumerate(wordings)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in license_scan.scan(rows).collect())
+    assert got == [(i, name) for i, (name, _) in enumerate(wordings)]
+
+
 def test_similar_texts_are_linked_as_by_brute_force(docs, none):
     def grams(text):
         w = text.encode().split()
