@@ -157,8 +157,11 @@ def test_borderline_links_do_not_depend_on_other_texts(spark):
     for _ in range(400):  # pairs of similarity 0.8: 4 of 36 shingles differ on each side
         words = [word(rng) + word(rng) for _ in range(40)]
         texts += [" ".join(words), " ".join([*words[:-4], *(word(rng) + "x" for _ in range(4))])]
-    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert all(r.links == 1 for r in ngram_join.join_similar(frame).collect())
+    alike = " ".join(word(rng) for _ in range(200))
+    group = [f"{alike} {i}" for i in range(120)]  # thousands of links that are easy to find
+    frame = spark.createDataFrame(list(enumerate(texts + group)), "doc_id long, text string")
+    links = {r.doc_id: r.links for r in ngram_join.join_similar(frame).collect()}
+    assert [links[i] for i in range(len(texts))] == [1] * len(texts)
 
 
 def test_components_of_chains_and_stars(spark):
