@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.session import materialize
+
 
 def _value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return (df.where(F.col(value).isNotNull())
@@ -49,6 +51,26 @@ def average_rank_desc(df: DataFrame, by: Sequence[str], value: str, out: str) ->
     return df.join(ranks, [*by, value], "left")
 
 
+def global_positions(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """Number all rows from 1 in ``order``, without a window over the whole table.
+
+    The rows are dealt into ranges of the order and stored. Each range numbers its own
+    rows and adds the number of rows in the ranges before it, so the only table that one
+    task sorts alone has a row per range. ``order`` decides alone where its columns tie.
+    """
+    spark = df.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = materialize(df.repartitionByRange(ranges, *order)
+                        .withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy("_range").count().select(
+        "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    number = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (dealt.withColumn("_number", number).join(F.broadcast(offsets), "_range")
+            .withColumn(out, F.col("_before") + F.col("_number"))
+            .drop("_range", "_number", "_before"))
+
+
 def dense_rank_within(df: DataFrame, by: Sequence[str], order: Column, out: str) -> DataFrame:
     """Dense rank by a window; for groups known to be small (a ballot, a top list)."""
     return df.withColumn(out, F.dense_rank().over(
