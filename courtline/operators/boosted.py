@@ -1,31 +1,35 @@
-"""Boosted regression trees with rank-weighted squared error and early stopping.
-
-Each round fits one Spark ML regression tree (distributed histogram
-aggregation over the rows) to the current residuals with per-row weights:
-for squared error with weight w the gradient is (p - y) w and the hessian w,
-so the weighted least-squares tree on the residuals is the Newton step. The
-model starts from the mean train label (a model with no trees is the
-mean-share baseline) and every tree, the first included, is shrunk by the
-learning rate. Validation RMSE after each round
-drives early stopping with patience; the kept model is the best prefix.
-
-Only the fitted trees (a few nodes each) and two error values per round
-reach the driver; the rows stay partitioned on the executors, cached between
-rounds and checkpointed every few rounds so lineage stays short.
+"""Boosted regression trees with row-weighted squared error and early stopping.
+
+For squared error with weight w, the gradient of a row is (p - y) w and its second
+derivative w, so all a split needs is their sums on each side. Features are binned once.
+One aggregation per tree level then sums both by node, feature and bin, and the driver
+picks the splits from these sums, whose number doesn't depend on the rows. The first
+level of a tree also brings the errors of the trees so far.
+
+Tasks get the trees found so far and work out the rows' predictions anew, so a fit keeps
+no state on the executors, and a lost one costs a re-read of its rows.
+
+The model starts from the mean label, every tree is shrunk by the learning rate, and the
+number of trees with the lowest validation error is kept. If these trees do not beat the
+mean on the validation rows by more than chance explains, none is kept: a handful of
+validation rows would otherwise let through a model that is worse than no model.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BINS = 32
+ROWS_PER_TASK = 200_000
+
 
 def rank_weight(rank: Column, weights: tuple[int, int, int] = (3, 2, 1)) -> Column:
     """Row weight from a rank: first place, second place, everyone else."""
@@ -34,12 +38,64 @@ def rank_weight(rank: Column, weights: tuple[int, int, int] = (3, 2, 1)) -> Colu
             .otherwise(F.lit(float(weights[2]))))
 
 
+@dataclass
+class Tree:
+    """A full binary tree. The children of node n are 2n + 1 and 2n + 2.
+
+    A row goes right if its bin is larger than the node's. A node that isn't split has
+    the last bin, so that all rows go left.
+    """
+    depth: int
+    features: np.ndarray = None
+    bins: np.ndarray = None
+    gains: np.ndarray = None
+    leaves: np.ndarray = None
+
+    def __post_init__(self):
+        inner = 2 ** self.depth - 1
+        self.features = np.zeros(inner, np.int64)
+        self.bins = np.full(inner, BINS)
+        self.gains = np.zeros(inner)
+        self.leaves = np.zeros(inner + 1)
+
+    def nodes(self, binned: np.ndarray, level: int) -> np.ndarray:
+        """The node that each row reaches after ``level`` splits."""
+        node, row = np.zeros(len(binned), np.int64), np.arange(len(binned))
+        for _ in range(level):
+            node = 2 * node + 1 + (binned[row, self.features[node]] > self.bins[node])
+        return node
+
+    def predict(self, binned: np.ndarray) -> np.ndarray:
+        return self.leaves[self.nodes(binned, self.depth) - len(self.features)]
+
+    def sql(self, names: Sequence[str], edges: list[np.ndarray], step: float, node: int = 0) -> str:
+        """The tree's shrunk prediction; a missing feature goes left."""
+        if node >= len(self.features):
+            return f"{float(step * self.leaves[node - len(self.features)])!r}D"
+        left = self.sql(names, edges, step, 2 * node + 1)
+        if self.bins[node] == BINS:
+            return left
+        feature = self.features[node]
+        edge = float(edges[feature][self.bins[node]])
+        return (f"CASE WHEN `{names[feature]}` > {edge!r}D "
+                f"THEN {self.sql(names, edges, step, 2 * node + 2)} ELSE {left} END")
+
+
+def sum_sql(terms: list[str]) -> str:
+    """The terms added up in pairs, so that the expression stays flat."""
+    if len(terms) == 1:
+        return terms[0]
+    half = len(terms) // 2
+    return f"({sum_sql(terms[:half])} + {sum_sql(terms[half:])})"
+
+
 @dataclass
 class BoostedFit:
     features: tuple[str, ...]
     base: float
     step: float
-    trees: list[DecisionTreeRegressionModel]
+    edges: list[np.ndarray]
+    trees: list[Tree]
     train_rmse: list[float] = field(default_factory=list)
     valid_rmse: list[float] = field(default_factory=list)
 
@@ -47,21 +103,13 @@ class BoostedFit:
     def best_rounds(self) -> int:
         return len(self.trees)
 
+    def prediction(self) -> Column:
+        """The mean plus all trees, as one expression over the feature columns."""
+        trees = [tree.sql(self.features, self.edges, self.step) for tree in self.trees]
+        return F.expr(sum_sql([f"{self.base!r}D", *trees]))
+
     def predict(self, df: DataFrame, out: str = "pred_share") -> DataFrame:
-        """base + step * sum of tree predictions, as a column ``out``."""
-        scored = VectorAssembler(inputCols=list(self.features), outputCol="_features",
-                                 handleInvalid="keep").transform(df)
-        parts = []
-        for k, tree in enumerate(self.trees):
-            name = f"_t{k}"
-            scored = tree.copy().setFeaturesCol("_features").setPredictionCol(name) \
-                .transform(scored)
-            parts.append(F.col(name))
-        total = F.lit(self.base)
-        for part in parts:
-            total = total + F.lit(self.step) * part
-        return scored.withColumn(out, total).drop("_features", *[f"_t{k}" for k in
-                                                                 range(len(parts))])
+        return df.withColumn(out, self.prediction())
 
     def round_log(self, spark: SparkSession, every: int = 10) -> DataFrame:
         """Train and validation RMSE after 0, every, 2*every, ... trees."""
@@ -73,10 +121,10 @@ class BoostedFit:
         return spark.createDataFrame(rows, schema)
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Per-feature split gain share, averaged over the kept trees (sums to 1)."""
+        """Each feature's part of the error that all splits removed; 0 without trees."""
         total = np.zeros(len(self.features))
         for tree in self.trees:
-            total += tree.featureImportances.toArray()
+            np.add.at(total, tree.features, tree.gains)
         if total.sum() > 0:
             total = total / total.sum()
         schema = T.StructType([T.StructField("feature", T.StringType()),
@@ -85,62 +133,144 @@ class BoostedFit:
             [(f, float(v)) for f, v in zip(self.features, total)], schema)
 
 
-def _errors(train: DataFrame, valid: DataFrame, label: str) -> tuple[float, float]:
-    """Unweighted RMSE of the current prediction on train and valid, in one job."""
-    sq = F.pow(F.col(label) - F.col("_pred"), 2)
-    both = (train.select(F.lit("train").alias("part"), sq.alias("e"))
-            .unionByName(valid.select(F.lit("valid").alias("part"), sq.alias("e"))))
-    got = {r["part"]: r["m"] for r in both.groupBy("part").agg(F.avg("e").alias("m")).collect()}
-    return (math.sqrt(got["train"]) if got.get("train") is not None else math.nan,
-            math.sqrt(got["valid"]) if got.get("valid") is not None else math.nan)
+def bin_edges(rows: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
+    """Up to BINS - 1 edges per feature, at its quantiles; bin b ends at edge b."""
+    shares = [i / BINS for i in range(1, BINS)]
+    return [np.unique(np.array(q, float))
+            for q in rows.approxQuantile(list(features), shares, 1 / (4 * BINS))]
+
+
+def binned_rows(rows: DataFrame, features: Sequence[str], edges: list[np.ndarray]) -> DataFrame:
+    """(valid, label, weight, bins): each row's features as one byte each."""
+    def digitise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [np.searchsorted(edge, batch.column(name).fill_null(-math.inf).to_numpy(
+                zero_copy_only=False)) for name, edge in zip(features, edges)]
+            table = np.array(columns, np.uint8).T
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("valid", "label", "weight")),
+                 pa.array([row.tobytes() for row in table], pa.binary())],
+                ["valid", "label", "weight", "bins"])
+
+    doubles = [F.col(f).cast("double").alias(f) for f in features]
+    return rows.select("valid", "label", "weight", *doubles).mapInArrow(
+        digitise, "valid boolean, label double, weight double, bins binary")
+
+
+@dataclass
+class Boosting:
+    """A fit in progress: its binned rows and the trees found so far."""
+    rows: DataFrame
+    width: int
+    base: float
+    step: float
+    penalty: float
+    least_weight: float
+    trees: list[Tree] = field(default_factory=list)
+
+    def sums(self, tree: Tree, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """Gradients and weights by node of this level, feature and bin; and error sums.
+
+        The error sums are, for train and validation rows each: rows, squared errors,
+        and how much smaller they are than those of the mean, plain and squared.
+        """
+        width, nodes, trees, base, step = self.width, 2 ** level, self.trees, self.base, self.step
+        cells = nodes * width * BINS
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((2, cells + 4))
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                valid, label, weight = (batch.column(c).to_numpy(zero_copy_only=False)
+                                        for c in ("valid", "label", "weight"))
+                binned = np.frombuffer(b"".join(batch.column("bins").to_pylist()), np.uint8)
+                binned = binned.reshape(-1, width)
+                predicted = base + step * sum(t.predict(binned) for t in trees)
+                error = (label - predicted) ** 2
+                gained = (label - base) ** 2 - error
+                for part in (0, 1):
+                    of = valid == bool(part)
+                    total[part, cells:] += [of.sum(), error[of].sum(), gained[of].sum(),
+                                            (gained[of] ** 2).sum()]
+                binned, weight = binned[~valid], weight[~valid]
+                gradient = (predicted - label)[~valid] * weight
+                node = tree.nodes(binned, level) - (nodes - 1)
+                cell = ((node[:, None] * width + np.arange(width)) * BINS + binned).ravel()
+                for part, value in enumerate((gradient, weight)):
+                    total[part, :cells] += np.bincount(cell, np.repeat(value, width), cells)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(cells + 4)), *map(pa.array, total)], ["cell", "a", "b"])
+
+        summed = (self.rows.mapInArrow(add, "cell long, a double, b double").groupBy("cell")
+                  .agg(F.sum("a").alias("a"), F.sum("b").alias("b")).toArrow())
+        total = np.zeros((2, cells + 4))
+        for part, name in enumerate("ab"):
+            total[part, summed.column("cell").to_numpy()] = summed.column(name).to_numpy()
+        return total[:, :cells].reshape(2, nodes, width, BINS), total[:, cells:]
+
+    def split(self, tree: Tree, level: int, sums: np.ndarray) -> None:
+        """Split every node of the level where the error falls most, or not at all."""
+        for place, (gradients, weights) in enumerate(zip(*sums)):
+            node = 2 ** level - 1 + place
+            left, left_weight = gradients.cumsum(axis=1), weights.cumsum(axis=1)
+            all_, all_weight = left[0, -1], left_weight[0, -1]
+            right, right_weight = all_ - left, all_weight - left_weight
+
+            def drop(gradient, weight):
+                return gradient ** 2 / (weight + self.penalty)
+
+            enough = np.minimum(left_weight, right_weight) >= self.least_weight
+            gain = np.where(enough, drop(left, left_weight) + drop(right, right_weight)
+                            - drop(all_, all_weight), 0.0)
+            feature, last = np.unravel_index(gain.argmax(), gain.shape)
+            sides = [(all_, all_weight), (0.0, 0.0)]
+            if gain[feature, last] > 1e-12:
+                tree.features[node], tree.bins[node] = feature, last
+                tree.gains[node] = gain[feature, last]
+                sides = [(left[feature, last], left_weight[feature, last]),
+                         (right[feature, last], right_weight[feature, last])]
+            if level == tree.depth - 1:
+                tree.leaves[2 * place:2 * place + 2] = [-g / (w + self.penalty) for g, w in sides]
 
 
 def fit_boosted(train: DataFrame, valid: DataFrame, features: list[str], label: str,
                 weight: str, max_rounds: int = 1000, patience: int = 50, depth: int = 3,
-                step: float = 0.1, seed: int = 42, checkpoint_every: int = 10,
-                min_leaf_rows: int = 1, start: str = "mean") -> BoostedFit:
+                step: float = 0.1, penalty: float = 1.0, least_weight: float = 1.0,
+                certainty: float = 2.0) -> BoostedFit:
     """Boost depth-``depth`` trees on weighted squared error; stop after ``patience``
     rounds without a lower validation RMSE and keep the best number of trees.
 
-    ``start`` is 'mean' (plain mean label) or 'weighted_mean' (weighted by
-    ``weight``); ``min_leaf_rows`` is the smallest number of rows in a leaf.
+    ``penalty`` is added to the weight of a leaf and so draws it to 0, ``least_weight`` is
+    the smallest weight on either side of a split. The trees are kept if the mean is worse
+    on the validation rows by more than ``certainty`` standard errors.
     """
-    assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
-    tr = assembler.transform(train).select("_features", F.col(label).cast("double").alias(label),
-                                           F.col(weight).cast("double").alias(weight))
-    va = assembler.transform(valid).select("_features", F.col(label).cast("double").alias(label))
-    w = F.col(weight) if start == "weighted_mean" else F.lit(1.0)
-    sums = tr.agg(F.sum(F.col(label) * w).alias("wy"), F.sum(w).alias("w")).first()
-    base = float(sums["wy"] / sums["w"]) if sums["w"] else 0.0
-    tr = tr.withColumn("_pred", F.lit(base)).cache()
-    va = va.withColumn("_pred", F.lit(base)).cache()
-    learner = DecisionTreeRegressor(featuresCol="_features", labelCol="_resid",
-                                    weightCol=weight, predictionCol="_t", maxDepth=depth,
-                                    minInstancesPerNode=min_leaf_rows, maxBins=64, seed=seed)
-    train_err, valid_err = _errors(tr, va, label)
-    fit = BoostedFit(tuple(features), base, step, [], [train_err], [valid_err])
-    trees: list[DecisionTreeRegressionModel] = []
-    best, best_err = 0, valid_err
-    for r in range(1, max_rounds + 1):
-        tree = learner.fit(tr.withColumn("_resid", F.col(label) - F.col("_pred")))
-        trees.append(tree)
-        new_tr, new_va = (
-            tree.transform(d).withColumn("_pred", F.col("_pred") + F.lit(step) * F.col("_t"))
-            .drop("_t") for d in (tr, va))
-        if r % checkpoint_every == 0:
-            new_tr, new_va = new_tr.checkpoint(eager=True), new_va.checkpoint(eager=True)
-        new_tr, new_va = new_tr.cache(), new_va.cache()
-        train_err, valid_err = _errors(new_tr, new_va, label)
-        tr.unpersist()
-        va.unpersist()
-        tr, va = new_tr, new_va
-        fit.train_rmse.append(train_err)
-        fit.valid_rmse.append(valid_err)
-        if valid_err < best_err:
-            best, best_err = r, valid_err
-        elif r - best >= patience:
+    rows = train.withColumn("valid", F.lit(False)).unionByName(
+        valid.withColumn("valid", F.lit(True)), allowMissingColumns=True).select(
+        "valid", F.col(label).cast("double").alias("label"),
+        F.coalesce(F.col(weight).cast("double"), F.lit(0.0)).alias("weight"), *features)
+    size = train.agg(F.count(label), F.avg(label)).first()
+    base = float(size[1]) if size[0] else 0.0
+    edges = bin_edges(train, features)
+    binned = binned_rows(rows, features, edges).coalesce(1 + size[0] // ROWS_PER_TASK).cache()
+    state = Boosting(binned, len(features), base, step, penalty, least_weight)
+    fit = BoostedFit(tuple(features), base, step, edges, [])
+    best, beaten = 0, []
+    for done in range(max_rounds + 1):
+        tree = Tree(depth)
+        sums, errors = state.sums(tree, 0)
+        count, squares, gained, gained_squares = errors[1]
+        fit.train_rmse.append(math.sqrt(errors[0][1] / errors[0][0]) if errors[0][0] else math.nan)
+        fit.valid_rmse.append(math.sqrt(squares / count) if count else math.nan)
+        beaten.append(gained > certainty * math.sqrt(max(gained_squares - gained ** 2 / count, 0))
+                      if count else False)
+        if fit.valid_rmse[done] < fit.valid_rmse[best]:
+            best = done
+        if done == max_rounds or done - best >= patience or not count:
             break
-    tr.unpersist()
-    va.unpersist()
-    fit.trees = trees[:best]
+        for level in range(depth):
+            state.split(tree, level, sums if level == 0 else state.sums(tree, level)[0])
+        state.trees.append(tree)
+    binned.unpersist()
+    fit.trees = state.trees[:best] if beaten[best] else []
     return fit

@@ -10,6 +10,7 @@ generation with no model object shipped to executors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,6 +74,75 @@ def centred_moments(df: DataFrame, features: list[str], label: str):
     return n, means, full[:p, :p], full[:p, p]
 
 
+@dataclass(frozen=True)
+class Moments:
+    """Sums of products of (1, features, label), each less a fixed centre.
+
+    Those of disjoint sets of rows add up, and those of a part can be taken from those
+    of the whole, so one pass over the rows serves a fit for every part left out.
+    """
+    features: tuple[str, ...]
+    centre: np.ndarray
+    products: np.ndarray
+
+    def __add__(self, other: Moments) -> Moments:
+        return Moments(self.features, self.centre, self.products + other.products)
+
+    def __sub__(self, other: Moments) -> Moments:
+        return Moments(self.features, self.centre, self.products - other.products)
+
+    def fit(self, ridge_alpha: float) -> LinearFit:
+        """The fit on these rows; a penalty of 0 gives least squares."""
+        rows, sums = self.products[0, 0], self.products[0, 1:]
+        gram = self.products[1:, 1:] - np.outer(sums, sums) / rows
+        b = solve(gram[:-1, :-1], gram[:-1, -1], ridge_alpha)
+        means = self.centre + sums / rows
+        return LinearFit(self.features, float(means[-1] - means[:-1] @ b), tuple(b.tolist()),
+                         round(rows))
+
+
+def grouped_moments(df: DataFrame, features: list[str], label: str, by: str) -> dict:
+    """Moments of the rows of each ``by`` value, by two aggregations.
+
+    ``by`` must have few values, such as seasons: the driver gets one small matrix for each.
+    """
+    cols = [*features, label]
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    centre = np.array([means[c] or 0.0 for c in cols])
+    values = F.array(F.lit(1.0), *[F.col(c).cast("double") - F.lit(float(m))
+                                   for c, m in zip(cols, centre)])
+    firsts = df.select(F.col(by).alias("g"), values.alias("v")).select(
+        "g", "v", F.posexplode("v").alias("i", "x"))
+    sums = (firsts.select("g", "i", "x", F.posexplode("v").alias("j", "y")).where("i <= j")
+            .groupBy("g", "i", "j").agg(F.sum(F.col("x") * F.col("y")).alias("s")).collect())
+    size = len(cols) + 1
+    found: dict = {row["g"]: np.zeros((size, size)) for row in sums}
+    for g, i, j, value in sums:
+        found[g][i, j] = found[g][j, i] = value
+    return {g: Moments(tuple(features), centre, m) for g, m in found.items()}
+
+
+def fitted_value(features: Sequence[str], terms: Column) -> Column:
+    """A fit's prediction from an array column of its intercept and coefficients."""
+    value = terms[0]
+    for i, name in enumerate(features, 1):
+        value = value + F.col(name) * terms[i]
+    return value
+
+
+def predict_by_group(df: DataFrame, fits: dict, by: str, out: str) -> DataFrame:
+    """Rows whose ``by`` value has a fit of its own, with that fit's prediction."""
+    some = next(iter(fits.values()), None)
+    if some is None:
+        return df.withColumn(out, F.lit(None).cast("double")).limit(0)
+    table = df.sparkSession.createDataFrame(
+        [(g, [fit.intercept, *fit.coefficients]) for g, fit in fits.items()],
+        T.StructType([T.StructField(by, df.schema[by].dataType),
+                      T.StructField("_b", T.ArrayType(T.DoubleType()))]))
+    return (df.join(F.broadcast(table), by)
+            .withColumn(out, fitted_value(some.features, F.col("_b"))).drop("_b"))
+
+
 def min_norm_solve(gram: np.ndarray, xty: np.ndarray) -> np.ndarray:
     """The smallest-norm b minimising |y - Xb|^2, from the Gram matrix.
 
@@ -89,14 +159,17 @@ def min_norm_solve(gram: np.ndarray, xty: np.ndarray) -> np.ndarray:
     return vecs @ (inv * (vecs.T @ xty))
 
 
+def solve(gram: np.ndarray, xty: np.ndarray, ridge_alpha: float) -> np.ndarray:
+    if ridge_alpha > 0:
+        return np.linalg.solve(gram + ridge_alpha * np.eye(len(gram)), xty)
+    return min_norm_solve(gram, xty)
+
+
 def fit_linear(df: DataFrame, features: list[str], label: str,
                ridge_alpha: float = 0.0) -> LinearFit:
     """Least squares with intercept; with ``ridge_alpha`` > 0 the coefficients (not
     the intercept) are penalised by alpha * |b|^2 on the unstandardised features."""
     n, means, gram, xty = centred_moments(df, features, label)
-    if ridge_alpha > 0:
-        b = np.linalg.solve(gram + ridge_alpha * np.eye(len(features)), xty)
-    else:
-        b = min_norm_solve(gram, xty)
+    b = solve(gram, xty, ridge_alpha)
     b0 = means[label] - float(np.dot([means[f] for f in features], b))
     return LinearFit(tuple(features), float(b0), tuple(float(v) for v in b), n)

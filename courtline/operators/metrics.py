@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.numbers import round_half_even
@@ -22,6 +22,24 @@ def rmse(df: DataFrame, label: str, pred: str, places: int | None = 2) -> DataFr
     return df.agg(value.alias("rmse"))
 
 
+def weighted_rank_differences(df: DataFrame, pred: str, actual: str, by: Sequence[str],
+                              out: str, weight_by: str = "actual",
+                              weights: tuple[int, int, int] = RANK_WEIGHTS) -> DataFrame:
+    """|predicted rank - true rank| x weight of each row, as column ``out``."""
+    ranked = average_rank_desc(df, by, pred, "_pred_rank")
+    ranked = average_rank_desc(ranked, by, actual, "_true_rank")
+    basis = F.col("_true_rank") if weight_by == "actual" else F.col("_pred_rank")
+    weight = F.when(basis == 1, weights[0]).when(basis == 2, weights[1]).otherwise(weights[2])
+    return ranked.withColumn(out, F.abs(F.col("_pred_rank") - F.col("_true_rank")) * weight) \
+        .drop("_pred_rank", "_true_rank")
+
+
+def mean_per_group(total: Column, by: Sequence[str]) -> Column:
+    """A sum over all rows per number of ``by`` groups, to 0 places, halves to even."""
+    groups = F.count_distinct(*[F.col(c) for c in by]) if by else F.lit(1)
+    return round_half_even(F.sum(total) / groups, 0).cast("double")
+
+
 def weighted_rank_error(df: DataFrame, pred: str, actual: str,
                         by: Sequence[str] = ("league_id", "season"),
                         weight_by: str = "actual",
@@ -34,14 +52,8 @@ def weighted_rank_error(df: DataFrame, pred: str, actual: str,
     others ``weights[2]``. Rounded to 0 places, halves to even. One row.
     """
     by = list(by)
-    ranked = average_rank_desc(df, by, pred, "_pred_rank")
-    ranked = average_rank_desc(ranked, by, actual, "_true_rank")
-    basis = F.col("_true_rank") if weight_by == "actual" else F.col("_pred_rank")
-    weight = F.when(basis == 1, weights[0]).when(basis == 2, weights[1]).otherwise(weights[2])
-    diff = F.abs(F.col("_pred_rank") - F.col("_true_rank")) * weight
-    groups = F.count_distinct(*[F.col(c) for c in by]) if by else F.lit(1)
-    return ranked.agg(
-        round_half_even(F.sum(diff) / groups, 0).cast("double").alias("weighted_error"))
+    ranked = weighted_rank_differences(df, pred, actual, by, "_diff", weight_by, weights)
+    return ranked.agg(mean_per_group(F.col("_diff"), by).alias("weighted_error"))
 
 
 def correlation_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -207,8 +207,15 @@ def score_running_season_boosted(spark: SparkSession, base: str) -> DataFrame:
 
 
 def boosted_share_model(spark: SparkSession, base: str) -> DataFrame:
-    """Boosted-tree vote-share predictions for the test seasons of the three-way split."""
-    return share_models(spark, base).boosted_test_predictions()
+    """Boosted-tree vote-share predictions for the test seasons of the three-way split.
+
+    The errors by round and the test errors are stored beside them.
+    """
+    models = share_models(spark, base)
+    materialize(models.boosted().round_log(spark), "boosted-rounds")
+    predictions = materialize(models.boosted_test_predictions(), "boosted-predictions")
+    materialize(boosted_report(models, predictions), "boosted-report")
+    return predictions
 
 
 def boosted_round_log(spark: SparkSession, base: str) -> DataFrame:
@@ -225,7 +232,10 @@ def boosted_model_report(spark: SparkSession, base: str) -> DataFrame:
     """Test RMSE, weighted rank error and rounds kept for the boosted model; the
     mean-share baseline RMSE alongside."""
     models = share_models(spark, base)
-    preds = models.boosted_test_predictions()
+    return boosted_report(models, models.boosted_test_predictions())
+
+
+def boosted_report(models: ShareModels, preds: DataFrame) -> DataFrame:
     train = models.three_way_split().where(F.col("split") == "train")
     mean_share = train.agg(F.avg("share").alias("_mean"))
     baseline = rmse(preds.crossJoin(F.broadcast(mean_share)), "share", "_mean", None) \
