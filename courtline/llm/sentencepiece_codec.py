@@ -24,6 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -255,46 +256,56 @@ def encode_texts(texts: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarr
     return ids[gather], np.diff(bounds)
 
 
+def encode_array(column: pa.Array, pieces: Pieces) -> pa.Array:
+    """The token ids of each text, in steps of bounded size."""
+    texts = [t or "" for t in column.to_pylist()]
+    parts = [encode_texts(texts[a:b], pieces)
+             for a, b in steps([len(t) for t in texts], BATCH_CHARS)]
+    if not parts:
+        return pa.array([], pa.list_(pa.int32()))
+    ids, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))
+
+
+def decode_array(column: pa.Array, pieces: Pieces) -> pa.Array:
+    """The text of each list of ids. Bytes that form no character become U+FFFD."""
+    flat = pieces.surface[column.flatten().to_numpy(zero_copy_only=False)]
+    ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    texts, start = [], 0
+    for end in ends.tolist():
+        joined = b"".join(flat[start:end].tolist()).decode("utf-8", "replace")
+        texts.append(joined[1:] if joined.startswith(" ") else joined)
+        start = end
+    return pa.array(texts, pa.string())
+
+
 def encode(text: Column, pieces: Pieces) -> Column:
     """The token ids of a text column."""
-    @F.arrow_udf("array<int>")
-    def ids_of(column: pa.Array) -> pa.Array:
-        texts = [t or "" for t in column.to_pylist()]
-        parts = [encode_texts(texts[a:b], pieces)
-                 for a, b in steps([len(t) for t in texts], BATCH_CHARS)]
-        if not parts:
-            return pa.array([], pa.list_(pa.int32()))
-        ids, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
-        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))
-
-    return ids_of(text)
+    return F.arrow_udf(lambda column: encode_array(column, pieces), "array<int>")(text)
 
 
 def decode(ids: Column, pieces: Pieces) -> Column:
-    """The text of a column of token ids. Bytes that form no character become U+FFFD."""
-    @F.arrow_udf("string")
-    def text_of(column: pa.Array) -> pa.Array:
-        flat = pieces.surface[column.flatten().to_numpy(zero_copy_only=False)]
-        ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        texts, start = [], 0
-        for end in ends.tolist():
-            joined = b"".join(flat[start:end].tolist()).decode("utf-8", "replace")
-            texts.append(joined[1:] if joined.startswith(" ") else joined)
-            start = end
-        return pa.array(texts, pa.string())
-
-    return text_of(ids)
+    """The text of a column of token ids."""
+    return F.arrow_udf(lambda column: decode_array(column, pieces), "string")(ids)
 
 
 def encoded_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """doc_id, token ids, their number, and whether decoding them restores the text."""
+    """doc_id, token ids, their number, and whether decoding them restores the text.
+
+    One function encodes and decodes, so each text is encoded once.
+    """
     pieces = load_pieces(model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return (docs.select("doc_id", text.alias("text"), encode(text, pieces).alias("token_ids"))
-            .select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
-                    (decode(F.col("token_ids"), pieces) == F.translate("text", SPACE, " "))
-                    .alias("restored")))
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encode_array(texts, pieces)
+        restored = pc.equal(decode_array(ids, pieces), pc.replace_substring(texts, SPACE, " "))
+        return pa.StructArray.from_arrays([ids, restored], ["token_ids", "restored"])
+
+    coded = F.arrow_udf(round_trip, "token_ids array<int>, restored boolean")
+    return (docs.select("doc_id", coded(F.coalesce("text", F.lit(""))).alias("coded"))
+            .select("doc_id", "coded.token_ids", F.size("coded.token_ids").alias("n_tokens"),
+                    "coded.restored"))
 
 
 def encode_documents(spark: SparkSession, tables: str) -> DataFrame:
