@@ -16,6 +16,7 @@ columns are not stored.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
@@ -23,6 +24,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtline.session import materialize, work_dir
 
@@ -30,6 +32,11 @@ REVISIT_BYTES = 100  # smaller payloads are stored again instead of referred to
 ARCHIVE_BYTES = 32_000_000  # about the size of one file, which one task reads whole
 END = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+GZIP_LEVEL = 6
+INFO = END.join([
+    "WARC/1.1", "WARC-Type: warcinfo", "WARC-Date: 2000-01-01T00:00:00Z",
+    "WARC-Record-ID: <urn:uuid:00000000-0000-4000-8000-000000000000>",
+    "Content-Type: application/warc-fields", "Content-Length: 0", "", ""])
 
 RECORD_SCHEMA = """type string, record_id string, concurrent_to string, target_uri string,
     warc_date string, payload_sha256 string, payload_bytes long, head string, payload binary"""
@@ -49,6 +56,17 @@ def record(kind: Column, record_id: Column, headers: list, block: Column) -> Col
         F.lit(END), block)
 
 
+def member(text: str) -> bytes:
+    """One record, closed and compressed by itself, as archive readers expect it."""
+    return gzip.compress((text + END + END).encode(), GZIP_LEVEL, mtime=0)
+
+
+@F.arrow_udf(T.BinaryType())
+def compressed(transactions: pa.Array) -> pa.Array:
+    return pa.array([b"".join(map(member, records)) for records in transactions.to_pylist()],
+                    pa.binary())
+
+
 def write_pages(pages: DataFrame, path: str) -> None:
     """Write ``pages`` (page_id, url, html) as WARC files below ``path``."""
     html = F.coalesce(F.col("html"), F.lit(""))
@@ -86,12 +104,13 @@ def write_pages(pages: DataFrame, path: str) -> None:
         .otherwise(record(F.lit("response"), F.col("response_id"), [*common, digest],
                           F.concat(head, "html")))
     fields = lines(("page-id", F.coalesce(F.col("page_id").cast("string"), F.lit(""))))
-    # The separator closes each record, so Spark's text writer makes valid archives on any store.
-    transaction = F.concat_ws(
-        END + END, record(F.lit("request"), F.col("request_id"), joined, request), response,
-        record(F.lit("metadata"), F.col("metadata_id"), joined, fields))
-    (known.select(transaction.alias("value")).write
-        .option("lineSep", END + END).option("maxRecordsPerFile", per_file).text(path))
+    records = F.array(record(F.lit("request"), F.col("request_id"), joined, request), response,
+                      record(F.lit("metadata"), F.col("metadata_id"), joined, fields))
+    # Spark's text writer puts its separator behind each row, on any store. Here that is a
+    # record too, so that every gzip member of the archive is a whole one.
+    (known.select(compressed(records).cast("string").alias("value")).write
+        .option("lineSep", member(INFO).decode("latin-1")).option("encoding", "ISO-8859-1")
+        .option("maxRecordsPerFile", per_file).text(path))
 
 
 def parse_records(archive: bytes) -> Iterator[dict]:
@@ -129,7 +148,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                yield pa.RecordBatch.from_pylist(list(parse_records(content.as_py())), schema)
+                found = parse_records(gzip.decompress(content.as_py()))
+                yield pa.RecordBatch.from_pylist(list(found), schema)
 
     archives = spark.read.format("binaryFile").load(path).select("content")
     return archives.mapInArrow(parse, RECORD_SCHEMA)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -227,6 +228,26 @@ def test_archived_pages_come_back(spark, tmp_path):
     assert by_id["page-id: 4"].response.type == by_id["page-id: 3"].response.type == "response"
 
 
+def test_every_gzip_member_is_one_record(spark, tmp_path):
+    """Readers seek by member, so none may hold less or more than a record."""
+    rows = [(i, f"http://a.test/{i}", "é" * i) for i in range(5)]
+    warc.write_pages(spark.createDataFrame(rows, "page_id long, url string, html string")
+                     .coalesce(1), f"{tmp_path}/warc")
+    kinds = []
+    for file in tmp_path.glob("warc/part-*"):
+        rest = file.read_bytes()
+        while rest:
+            unpacker = zlib.decompressobj(wbits=31)
+            record = unpacker.decompress(rest)
+            rest = unpacker.unused_data
+            head, block = record.split(b"\r\n\r\n", 1)
+            assert head.startswith(b"WARC/1.1\r\n")
+            size = int(re.search(rb"Content-Length: (\d+)", head)[1])
+            assert block[size:] == b"\r\n\r\n"
+            kinds.append(re.search(rb"WARC-Type: (\w+)", head)[1].decode())
+    assert kinds == ["request", "response", "metadata", "warcinfo"] * 5
+
+
 def test_archived_pages_are_described_in_full(spark, tmp_path):
     bodies = {5: "é" * 60, 2: "é" * 60, 9: "é" * 60, 3: "short", 4: "short", 6: None, 7: "x" * 5000}
     (spark.createDataFrame([(i, f"http://a.test/{i}", t) for i, t in bodies.items()],
