@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import re
 from collections.abc import Iterable, Iterator
 
@@ -148,7 +149,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                found = parse_records(gzip.decompress(content.as_py()))
+                # Read as a file: gzip.decompress copies all that follows after every member.
+                with gzip.open(io.BytesIO(content.as_py())) as archive:
+                    found = parse_records(archive.read())
                 yield pa.RecordBatch.from_pylist(list(found), schema)
 
     archives = spark.read.format("binaryFile").load(path).select("content")
