@@ -21,25 +21,18 @@ def round_half_even(c: Column, places: int) -> Column:
 
 
 def cell_to_double(c: Column) -> Column:
-    """Scraped text to double: '' is 0, a number is parsed, unreadable text is NULL.
+    """Scraped text to double: '' is 0, decimal text is parsed, anything else is NULL.
 
-    A plain cast per cell keeps the typing projection inside generated code;
-    cells that are not strict decimal text are reported by the quarantine job
-    (``is_number_cell``) rather than checked again on every load.
+    Spark's own cast would also take 'NaN', 'Infinity', '1e3' and '1d' for numbers.
     """
-    return F.when(c == "", F.lit(0.0)).otherwise(c.try_cast("double"))
+    return F.when(c == "", F.lit(0.0)).when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
 
 
 def cell_to_int(c: Column) -> Column:
     """Scraped text to int: '' is 0, an integer is parsed, anything else NULL."""
-    return F.when(c == "", F.lit(0)).otherwise(c.try_cast("int"))
+    return F.when(c == "", F.lit(0)).when(c.rlike(INTEGER_TEXT), c.try_cast("int"))
 
 
 def is_number_cell(c: Column) -> Column:
     """True when a scraped cell is '' or strict decimal text ('12', '.456', '-1.2')."""
     return (c == "") | c.rlike(DECIMAL_TEXT)
-
-
-def nan_to_null(c: Column) -> Column:
-    """NaN becomes NULL: in Spark NaN sorts above every number and NaN > 0 holds."""
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)

@@ -24,9 +24,3 @@ def latest_scrape(df: DataFrame, keys: Sequence[str] = ("league_id", "season"),
     share of the rows does not end up in one task.
     """
     return df.join(newest_per_group(df, keys, ts), [*keys, ts], "left_semi")
-
-
-def older_scrape(df: DataFrame, keys: Sequence[str] = ("league_id", "season"),
-                 ts: str = "scraped_at") -> DataFrame:
-    """Rows of a group that a newer scrape of the same group supersedes."""
-    return df.join(newest_per_group(df, keys, ts), [*keys, ts], "left_anti")

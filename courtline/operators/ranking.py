@@ -51,24 +51,42 @@ def average_rank_desc(df: DataFrame, by: Sequence[str], value: str, out: str) ->
     return df.join(ranks, [*by, value], "left")
 
 
-def global_positions(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
-    """Number all rows from 1 in ``order``, without a window over the whole table.
+def total_before(df: DataFrame, order: Sequence[Column], amount: Column, out: str) -> DataFrame:
+    """Sum of ``amount`` over all rows that come before a row, without a global window.
 
-    The rows are dealt into ranges of the order and stored. Each range numbers its own
-    rows and adds the number of rows in the ranges before it, so the only table that one
-    task sorts alone has a row per range. ``order`` decides alone where its columns tie.
+    The rows are dealt into ranges of the order and stored. Each range adds up its own
+    rows and the total of the ranges before it, so the only table that one task sorts
+    alone has a row per range. Rows that tie in ``order`` come in any order.
     """
-    spark = df.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = materialize(df.repartitionByRange(ranges, *order)
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = materialize(df.withColumn("_amount", amount.cast("long"))
+                        .repartitionByRange(ranges, *order)
                         .withColumn("_range", F.spark_partition_id()), "ranges")
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = dealt.groupBy("_range").count().select(
-        "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    number = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return (dealt.withColumn("_number", number).join(F.broadcast(offsets), "_range")
-            .withColumn(out, F.col("_before") + F.col("_number"))
-            .drop("_range", "_number", "_before"))
+
+    def so_far(column: str, window) -> Column:
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(before), F.lit(0))
+
+    offsets = dealt.groupBy("_range").agg(F.sum("_amount").alias("_all")).select(
+        "_range", so_far("_all", Window.orderBy("_range")).alias("_before"))
+    own = so_far("_amount", Window.partitionBy("_range").orderBy(*order))
+    return (dealt.withColumn("_own", own).join(F.broadcast(offsets), "_range")
+            .withColumn(out, F.col("_before") + F.col("_own"))
+            .drop("_range", "_amount", "_own", "_before"))
+
+
+def global_positions(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """Number all rows of the table from 1 in ``order``."""
+    return total_before(df, order, F.lit(1), out).withColumn(out, F.col(out) + 1)
+
+
+def global_rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
+    """1 + number of rows with a larger ``value`` in the whole table; NULL stays NULL.
+
+    Equal values are counted first, so a value that many rows share is ranked once.
+    """
+    ranks = total_before(_value_counts(df, [], value), [F.desc(value)], F.col("_rows"), out)
+    return df.join(ranks.select(value, (F.col(out) + 1).alias(out)), value, "left")
 
 
 def dense_rank_within(df: DataFrame, by: Sequence[str], order: Column, out: str) -> DataFrame:

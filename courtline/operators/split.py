@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,23 +17,19 @@ def hash_order_split(df: DataFrame, group: str = "season", seed: int = 42,
 
     Groups are ordered by the lower-case hex MD5 of '<seed>:<group>'; the
     first n1 go to the first part, the next n2 to the second, and so on;
-    the remainder to ``rest``. Returns (group, split). The window runs over
-    the distinct group values only (seasons: a few dozen), not over rows.
+    the remainder to ``rest``. Returns (group, split). Every task picks the first
+    groups of its own, so there may be many groups, and only those of the parts
+    reach the driver.
     """
     groups = df.select(group).where(F.col(group).isNotNull()).distinct()
     order = F.md5(F.concat(F.lit(f"{seed}:"), F.col(group).cast("string")))
-    ranked = groups.withColumn("_pos", F.row_number().over(
-        Window.orderBy(order, F.col(group))))
-    split = F.lit(rest)
-    upper = 0
-    cases = None
-    for name, size in parts:
-        lower, upper = upper, upper + size
-        cond = (F.col("_pos") > lower) & (F.col("_pos") <= upper)
-        cases = F.when(cond, F.lit(name)) if cases is None else cases.when(cond, F.lit(name))
-    if cases is not None:
-        split = cases.otherwise(F.lit(rest))
-    return ranked.select(F.col(group), split.alias("split"))
+    labels = [name for name, size in parts for _ in range(size)]
+    first = groups.orderBy(order, group).limit(len(labels)).collect()
+    schema = T.StructType([groups.schema[group], T.StructField("split", T.StringType())])
+    named = df.sparkSession.createDataFrame(
+        [(row[0], label) for row, label in zip(first, labels)], schema)
+    return groups.join(F.broadcast(named), group, "left").select(
+        group, F.coalesce("split", F.lit(rest)).alias("split"))
 
 
 def attach_split(df: DataFrame, split: DataFrame, group: str = "season") -> DataFrame:

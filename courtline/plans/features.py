@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.numbers import round_half_even
-from courtline.operators.ranking import top_n
+from courtline.operators.ranking import global_rank_desc, top_n
 from courtline.operators.scaling import bounds_long, min_max_bounds, min_max_scale
-from courtline.plans.season_stats import season_stats_df
+from courtline.plans.season_stats import SEASON_STATS_BUILD_SQL, season_stats_df
 from courtline.session import materialize
 from courtline.sources.tables import LeagueTables
 
@@ -100,6 +100,24 @@ def win_contrib_leaders(spark: SparkSession, base: str) -> DataFrame:
     return top.select("league_id", "season", "position", "player", "tm", "win_contrib")
 
 
+def win_contrib_all_time(spark: SparkSession, base: str) -> DataFrame:
+    """Every player season with known team wins, ranked over all leagues by its part in them.
+
+    The factors are decimals, so their exact product ranks the rows and tells which are equal.
+    """
+    stats = season_stats_df(LeagueTables(spark, base)).where("wins IS NOT NULL")
+
+    def exact(name: str) -> Column:
+        return F.col(name).cast("decimal(9,3)")
+
+    mp, g, usg, wins = (F.col(c) for c in ("mp", "g", "usg_pct", "wins"))
+    rows = stats.select(
+        *ID_COLUMNS, (mp / MINUTES_IN_GAME * g / GAMES_IN_SEASON * usg / 100 * wins)
+        .alias("win_contrib"), (exact("mp") * g * exact("usg_pct") * wins).alias("product"))
+    return global_rank_desc(materialize(rows, "contributions"), "product", "place").select(
+        "place", *ID_COLUMNS, "win_contrib")
+
+
 def approx_feature_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of each feature per season.
 
@@ -152,7 +170,6 @@ WHERE win_contrib > 0"""
 
 
 def _sql(name: str) -> str:
-    from courtline.plans.season_stats import SEASON_STATS_BUILD_SQL
     if name == "feature_table":
         return _features_sql(SEASON_STATS_BUILD_SQL)
     if name == "min_max_scale_by_season":
@@ -173,6 +190,11 @@ FEATURE_TABLE_SQL = _sql("feature_table")
 MIN_MAX_SCALE_BY_SEASON_SQL = _sql("min_max_scale_by_season")
 FEATURE_TABLE_CALENDAR_GAMES_SQL = _sql("feature_table_calendar_games")
 SCALER_BOUNDS_SQL = _sql("scaler_bounds")
+WIN_CONTRIB_ALL_TIME_SQL = f"""
+SELECT rank() OVER (ORDER BY CAST(mp AS DECIMAL(9,3)) * g * CAST(usg_pct AS DECIMAL(9,3)) * wins
+                    DESC) AS place,
+       league_id, season, player, tm, mp / 48 * g / 82 * usg_pct / 100 * wins AS win_contrib
+FROM ({SEASON_STATS_BUILD_SQL}) WHERE wins IS NOT NULL"""
 _LEADER_REST = ", ".join(f"{c} NULLS FIRST" for c in FEATURES if c != "win_contrib")
 WIN_CONTRIB_LEADERS_SQL = f"""
 SELECT league_id, season, position, player, tm, win_contrib FROM (

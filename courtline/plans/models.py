@@ -98,8 +98,12 @@ class ShareModels:
     def running_season_features(self, season: int = RUNNING_SEASON) -> DataFrame:
         """The running season's lines through the feature rules, scaled on themselves,
         keeping players with more than half the games and half the minutes."""
-        features = features_from_stats(season_stats_df(self.tables, season))
-        return features.where((F.col("g") > 0.5) & (F.col("minutes") > 0.5))
+        return eligible(features_from_stats(season_stats_df(self.tables, season)))
+
+
+def eligible(features: DataFrame) -> DataFrame:
+    """Players with more than half of the games and half of the minutes."""
+    return features.where((F.col("g") > 0.5) & (F.col("minutes") > 0.5))
 
 
 def share_models(spark: SparkSession, base: str) -> ShareModels:

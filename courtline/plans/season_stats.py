@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,8 +11,9 @@ from pyspark.sql import types as T
 from courtline.plans.stat_lines import (STINT_KEY, clean_advanced_lines_df, clean_stat_lines_df,
                                         stint_pairs)
 from courtline.plans.standings import team_wins_df
-from courtline.session import materialize, work_dir
+from courtline.session import materialize, shared_folder, work_dir
 from courtline.sources.tables import LeagueTables
+from courtline.sources.versions import read_rows, replace_groups
 
 PER_GAME_MEASURES = [
     "gs", "mp", "fg", "fga", "fg_pct", "p3", "p3a", "p3_pct", "p2", "p2a", "p2_pct", "efg_pct",
@@ -52,18 +55,24 @@ def season_stats_df(tables: LeagueTables, season: int | None = None) -> DataFram
         team_wins_df(wanted(tables.standings_rows), tables.franchise_names))
 
 
-def season_stats_build(spark: SparkSession, base: str) -> DataFrame:
+def season_stats_build(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Season statistics for every season: joined lines with team wins attached.
 
-    The number of lines without a partner is stored beside the season table.
+    The seasons replace those of the season table at ``table``; seasons that the scraped
+    tables don't hold stay there. Without a path, the table lies in the shared folder and
+    belongs to the tables folder. The number of lines without a partner is stored beside it.
     """
+    table = table or f"{shared_folder(spark)}/season-stats-{sha256(base.encode()).hexdigest()[:12]}"
     tables = LeagueTables(spark, base)
     per_game = materialize(clean_stat_lines_df(tables.per_game_rows), "clean-lines")
     advanced = materialize(clean_advanced_lines_df(tables.advanced_rows), "advanced-lines")
     materialize(join_miss_counts(per_game, advanced), "join-misses")
-    return materialize(season_stats_from_lines(
+    rebuilt = tables.per_game_rows.select("season").distinct()
+    replace_groups(table, season_stats_from_lines(
         per_game, advanced, team_wins_df(tables.standings_rows, tables.franchise_names)),
-        "season-stats", ["season"])
+        rebuilt, ["season"])
+    return read_rows(spark, table, SEASON_SCHEMA, ["season"]).join(
+        F.broadcast(rebuilt), "season", "left_semi").select(*SEASON_COLUMNS)  # a few dozen seasons
 
 
 def join_miss_counts(per_game: DataFrame, advanced: DataFrame) -> DataFrame:

@@ -215,10 +215,12 @@ def _typed_sql(cells: list[str], ints: list[str], rename: dict[str, str]) -> str
         if c in TEXT_CELLS:
             out.append(c)
         elif c in ints:
-            out.append(f"CASE WHEN {c} = '' THEN 0 ELSE TRY_CAST({c} AS INTEGER) END "
+            out.append(f"CASE WHEN {c} = '' THEN 0 WHEN regexp_full_match({c}, '-?[0-9]+') "
+                       f"THEN TRY_CAST({c} AS INTEGER) END "
                        f"AS {rename.get(c, c)}")
         else:
-            out.append(f"CASE WHEN {c} = '' THEN 0.0 ELSE TRY_CAST({c} AS DOUBLE) END "
+            out.append(f"CASE WHEN {c} = '' THEN 0.0 WHEN regexp_full_match({c}, "
+                       f"'{_SQL_DECIMAL}') THEN TRY_CAST({c} AS DOUBLE) END "
                        f"AS {rename.get(c, c)}")
     return ", ".join(out)
 

@@ -34,9 +34,12 @@ def read_groups(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def replace_groups(path: str, rows: DataFrame, groups: DataFrame, keys: list[str]) -> None:
-    """Make the groups listed in ``groups`` hold exactly ``rows``; other groups stay."""
+    """Make the groups listed in ``groups`` hold exactly ``rows``; other groups stay.
+
+    The rows are stored by their last key, so that readers of one group skip the others.
+    """
     spark, name = rows.sparkSession, uuid.uuid4().hex
-    rows.write.parquet(f"{path}/rows/folder={name}")
+    rows.write.partitionBy(keys[-1]).parquet(f"{path}/rows/folder={name}")
     listed, old = groups.withColumn("folder", F.lit(name)), read_groups(spark, path)
     if old is not None:
         listed = listed.unionByName(old.join(groups, keys, "left_anti"))

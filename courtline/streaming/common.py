@@ -6,11 +6,8 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.sources.tables import SCHEMAS, table_path
-
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,11 +27,6 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def read_table_stream(spark: SparkSession, base: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_stream(spark, table_path(base, name), SCHEMAS[name], max_files_per_trigger)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -70,7 +62,3 @@ def run_available(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def with_partition_value(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))
