@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from courtline.operators import boosted
 from courtline.operators.boosted import fit_boosted, rank_weight
 from courtline.operators.linear import fit_linear
 from courtline.operators.metrics import correlation_long, rmse, weighted_rank_error
@@ -172,3 +173,45 @@ def test_boosted_beats_the_mean_and_stops_early(spark):
     importance = {r["feature"]: r["importance"] for r in fit.importances(spark).collect()}
     assert sum(importance.values()) == pytest.approx(1.0)
     assert importance["a"] > importance["b"]
+
+
+def test_first_tree_is_the_best_one_and_scores_as_it_predicts(spark):
+    """The first splits and leaves against a search over every edge of every feature."""
+    rng = np.random.default_rng(2)
+    x, w = rng.integers(0, 6, (60, 3)) / 3, rng.choice([1.0, 2.0, 3.0], 60)
+    y = np.where(x[:, 1] > 1, 1.0, 0.0) + x[:, 0] * (x[:, 1] > 1) + rng.normal(scale=0.01, size=60)
+    rows = spark.createDataFrame(
+        [(*map(float, a), float(b), float(c)) for a, b, c in zip(x, y, w)],
+        "a double, b double, c double, y double, w double")
+    fit = fit_boosted(rows, rows, ["a", "b", "c"], "y", "w", max_rounds=1, depth=2, step=0.5)
+
+    def best_split(part):
+        """Gain, feature, edge and leaf values of the best split, if any, with a penalty of 1."""
+        g, h = (y.mean() - y[part]) * w[part], w[part]
+        found = [(0.0, 0, np.inf, [-g.sum() / (h.sum() + 1), 0.0])]
+        for f in range(3):
+            for edge in np.unique(x[part, f])[:-1]:
+                left = x[part, f] <= edge
+                sides = [(g[s].sum(), h[s].sum()) for s in (left, ~left)]
+                gain = sum(a * a / (b + 1) for a, b in sides) - g.sum() ** 2 / (h.sum() + 1)
+                found.append((gain, f, edge, [-a / (b + 1) for a, b in sides]))
+        return max(found, key=lambda s: s[0])
+
+    _, feature, edge, _ = best_split(np.ones(60, bool))
+    want = np.full(60, y.mean())
+    for side in (x[:, feature] <= edge, x[:, feature] > edge):
+        _, f, e, leaves = best_split(side)
+        want[side] += 0.5 * np.where(x[side, f] <= e, leaves[0], leaves[1])
+    got = [r.pred_share for r in fit.predict(rows).collect()]
+    assert got == pytest.approx(want.tolist())
+    assert fit.valid_rmse[1] == pytest.approx(np.sqrt(np.mean((y - want) ** 2)))
+
+
+def test_no_tree_is_kept_without_a_sure_gain(spark):
+    rng = np.random.default_rng(4)
+    rows = [(float(a), float(b), 1.0) for a, b in rng.normal(size=(60, 2))]
+    data = spark.createDataFrame(rows, "a double, y double, w double")
+    fit = fit_boosted(data.limit(50), data.subtract(data.limit(50)), ["a"], "y", "w", max_rounds=5)
+    assert fit.best_rounds == 0 and len(fit.valid_rmse) == 6
+    assert {r.pred_share for r in fit.predict(data).collect()} == {fit.base}
+    assert boosted.sum_sql(["1", "2", "3"]) == "(1 + (2 + 3))"
