@@ -27,8 +27,9 @@ MIN_CONTAINMENT = 0.8
 # Wording by which public licences are declared: licence id and notice.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. "
-                   "You may obtain a copy of the License at"),
+    ("Apache-2.0", "You may obtain a copy of the License at http://www.apache.org/licenses/"
+                   "LICENSE-2.0"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of "
             "this software and associated documentation files"),
@@ -82,6 +83,14 @@ NOTICES += [
         ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
         ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
     for version, scope in [("4.0", "International"), ("3.0", "Unported")]]
+# Short names of the other Creative Commons licences have five words by themselves.
+NOTICES += [(f"CC-{kind}-{version}", f"CC {kind} {version}")
+            for kind in ("BY-SA", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("4.0", "3.0")]
+# Identifiers in source files, as far as they make five words with their tag.
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in (
+    "Apache-2.0", "MPL-1.1", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0",
+    "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0")]
+NOTICES += [("BSD", f"SPDX-License-Identifier: BSD-{n}-Clause") for n in (2, 3)]
 
 
 def shingles(text: Column) -> Column:

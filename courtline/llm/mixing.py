@@ -8,8 +8,11 @@ documents in a seeded order, once per epoch, and takes them from the front
 until its budget is used up.
 
 A token is a word here. Texts without words are never drawn. Null levels are a
-branch of their own with the default weight. Rows repeated with the same id and
-text are drawn together. An empty table or budget gives no rows.
+branch of their own with the default weight. A weight of 0 leaves a branch out;
+where all siblings have it, their parent's budget goes to its siblings. Weights
+below 0 are an error. Rows repeated with the same id and text are drawn
+together. An empty table or budget gives no rows. Columns other than ``doc_id``,
+``text``, ``lang`` and ``source`` are ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -62,8 +65,16 @@ def share_out(nodes: DataFrame) -> DataFrame:
 
 
 def leaf_budgets(leaves: DataFrame, budget: Column, weights: dict[str, float]) -> DataFrame:
-    """``leaves`` (the levels and tokens) with the tokens that each leaf may take."""
+    """``leaves`` (the levels and tokens) with the tokens that each leaf may take.
+
+    Leaves of branches that weigh 0 are left out.
+    """
+    if any(weight < 0 for weight in weights.values()):
+        raise ValueError("weights must not be negative")
     known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
+    closed = [name for name, weight in weights.items() if weight == 0]
+    for depth in range(1, len(LEVELS) + 1):
+        leaves = leaves.where(~path(depth).isin(closed))
     plan = leaves.select(*LEVELS, "tokens", "capacity", budget.alias("budget"))
     for depth in range(1, len(LEVELS) + 1):
         nodes = (plan.groupBy(path(depth).alias("node"), path(depth - 1).alias("parent"))

@@ -10,15 +10,17 @@ similarity s shares a prefix of d values in one of t trees with probability
 Two texts are linked when the Jaccard similarity of their sets of 5-word
 shingles is 0.8 or more. Texts of one to four words have a single shingle of
 all their words. Texts without words have none and link to nothing. Equal texts
-are compared once and share their links; null counts as empty. An empty table
-gives no rows, and columns other than ``doc_id`` and ``text`` are ignored.
+are compared once and share their links; null counts as empty. Texts are told
+apart by their digests, so ids may be null, repeated or shared by several texts.
+An empty table gives no rows, and columns other than ``doc_id`` and ``text`` are
+ignored.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.components import components
@@ -227,26 +229,41 @@ def links_at(texts: DataFrame, sets_of, level: int) -> DataFrame:
                           "text_id long, root long, links long"))
 
 
+def numbered_texts(rows: DataFrame) -> DataFrame:
+    """One row per digest, numbered (text_id) by the smallest doc_id that has the text."""
+    texts = rows.groupBy("digest").agg(F.min("doc_id").alias("copy_of"),
+                                       F.count("*").alias("copies"), F.first("keys").alias("keys"))
+    # Ranges of the order lie in successive partitions, so these numbers rise with it.
+    return materialize(texts.orderBy(F.asc_nulls_last("copy_of"), "digest")
+                       .withColumn("text_id", F.monotonically_increasing_id()), "texts")
+
+
 def join_similar(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, class_id, links, copy_of, copies and the text's digest.
+    """One row per document: doc_id, class_id, links, copy_of, copies, first and the text's digest.
 
     ``class_id`` is the smallest doc_id among all documents that links connect
     with this one, ``links`` the number of other texts that it is linked to,
     ``copy_of`` the smallest doc_id with an equal text, and ``copies`` their number.
+    ``first`` marks the document that stands for its class. Ids are null where
+    all documents concerned have none.
     """
     rows = materialize(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), text_digest(F.col("text")).alias("digest"),
         forest(F.col("text")).alias("keys")), "signatures")
-    texts = materialize(rows.groupBy("digest").agg(
-        F.min("doc_id").alias("text_id"), F.count("*").alias("copies"),
-        F.first("keys").alias("keys")), "texts")
-    compared = texts.where("text_id IS NOT NULL AND size(keys) > 0").select("text_id", "keys")
+    texts = numbered_texts(rows)
+    compared = texts.where("size(keys) > 0").select("text_id", "keys")
 
     def sets_of(wanted: DataFrame) -> DataFrame:
-        text = docs.select(F.col("doc_id").cast("long").alias("text_id"), "text").join(
-            materialize(wanted, "wanted"), "text_id", "left_semi")
-        sets = text.select("text_id", shingle_set(F.col("text")).alias("shingles"))
-        return materialize(sets.join(compared, "text_id"), "shingle-sets")
+        chosen = materialize(texts.select("text_id", "digest", "copy_of")
+                             .join(wanted, "text_id", "left_semi"), "wanted")
+        source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                             text_digest(F.col("text")).alias("digest"))
+        same = (source["digest"] == chosen["digest"]) & source["doc_id"].eqNullSafe(chosen["copy_of"])
+        sets = source.join(chosen, same).select("text_id", shingle_set(F.col("text")).alias("shingles"))
+        # A row repeated with its id and text would give its set twice.
+        repeat = F.row_number().over(Window.partitionBy("text_id").orderBy("text_id"))
+        return materialize(sets.join(compared, "text_id").withColumn("repeat", repeat)
+                           .where("repeat = 1").drop("repeat"), "shingle-sets")
 
     found = None
     for level, depth in enumerate(DEPTHS):
@@ -255,13 +272,19 @@ def join_similar(docs: DataFrame) -> DataFrame:
         if 1 - (1 - SIMILARITY ** depth) ** TREES >= RECALL:
             break
     roots = components(found.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
-    counts = found.groupBy(F.col("text_id").alias("node")).agg(F.sum("links").alias("links"))
-    classes = (texts.drop("keys").withColumn("node", F.col("text_id"))
-               .join(roots, "node", "left").join(counts, "node", "left")
-               .select("digest", F.coalesce("root", "text_id").alias("class_id"),
-                       F.coalesce("links", F.lit(0)).alias("links"),
-                       F.col("text_id").alias("copy_of"), "copies"))
-    return rows.select("doc_id", "digest").join(materialize(classes, "classes"), "digest")
+    heads = texts.select(F.col("text_id").alias("root"), F.col("copy_of").alias("class_id"))
+    members = materialize(roots.join(heads, "root").select(
+        F.col("node").alias("text_id"), "class_id", F.lit(False).alias("head")), "class-members")
+    counts = found.groupBy("text_id").agg(F.sum("links").alias("links"))
+    head = F.coalesce("head", F.lit(True))
+    classes = (texts.drop("keys").join(members, "text_id", "left").join(counts, "text_id", "left")
+               .select("digest", F.when(head, F.col("copy_of")).otherwise(F.col("class_id"))
+                       .alias("class_id"),
+                       F.coalesce("links", F.lit(0)).alias("links"), "copy_of", "copies",
+                       head.alias("head")))
+    return (rows.select("doc_id", "digest").join(materialize(classes, "classes"), "digest")
+            .withColumn("first", F.col("head") & F.col("doc_id").eqNullSafe(F.col("copy_of")))
+            .drop("head"))
 
 
 def join_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -271,7 +294,6 @@ def join_documents(spark: SparkSession, tables: str) -> DataFrame:
 def different_documents(docs: DataFrame) -> DataFrame:
     """One document of each class, that with the smallest id, with its columns unchanged."""
     verdicts = materialize(join_similar(docs), "verdicts")
-    first = F.col("doc_id").eqNullSafe(F.col("class_id"))
-    repeated = verdicts.where(first).groupBy("doc_id", "digest").count().where("count > 1")
-    return without_rows(docs, verdicts.where(~first).select("doc_id", "digest"),
+    repeated = verdicts.where("first").groupBy("doc_id", "digest").count().where("count > 1")
+    return without_rows(docs, verdicts.where("NOT first").select("doc_id", "digest"),
                         materialize(repeated.select("doc_id", "digest"), "repeated"))

@@ -106,11 +106,11 @@ def test_licence_notices_are_found_in_any_surroundings(spark, none):
     filler = " ".join(word(random.Random(9)) for _ in range(40))
     notices = [(i, f"{filler} {text} {filler}") for i, (_, text) in
                enumerate(license_scan.NOTICES)]
-    rows = spark.createDataFrame([*notices, (99, filler), (98, None), (97, "")],
+    rows = spark.createDataFrame([*notices, (-1, filler), (-2, None), (-3, "")],
                                  "doc_id long, text string")
     got = {(r.doc_id, r.license) for r in license_scan.scan(rows).collect()}
     assert got >= {(i, name) for i, (name, _) in enumerate(license_scan.NOTICES)}
-    assert not {i for i, _ in got} & {97, 98, 99}
+    assert not {i for i, _ in got} & {-1, -2, -3}
     assert license_scan.scan(none).count() == 0
 
 
@@ -128,6 +128,16 @@ def test_usual_wordings_name_one_licence(spark):
                          "4.0 International License."),
         ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose "
                 "with or without fee is hereby granted, provided that"),
+        ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version "
+                    "1.1 (the \"License\"); you may not use this file except in compliance with the "
+                    "License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"),
+        ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may "
+                       "not use this file except in compliance with the License. You may obtain a "
+                       "copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+        ("LGPL-2.1", "SPDX-License-Identifier: LGPL-2.1-or-later"),
+        ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"),
+        ("CC-BY-SA-3.0", "Text under CC BY-SA 3.0, see below"),
+        ("CC-BY-NC-SA-4.0", "Images: CC BY-NC-SA 4.0"),
     ]
     rows = spark.createDataFrame([(i, f"one two. {text} three four") for i, (_, text) in
                                   enumerate(wordings)], "doc_id long, text string")
@@ -152,6 +162,24 @@ def test_similar_texts_are_linked_as_by_brute_force(docs, none):
     assert ngram_join.join_similar(none).count() == 0
 
 
+def test_ids_do_not_decide_which_texts_are_alike(spark, none):
+    rng = random.Random(8)
+    words = [word(rng) + word(rng) for _ in range(80)]
+    one, two, three = (" ".join([*words, *end]) for end in (["a"], ["b"], ["c"]))
+    other, copy = (" ".join([*words[::-1], end]) for end in ("d", "e"))
+    rows = [(4, one), (4, one), (7, two), (7, other), (None, three), (None, copy), (9, "alone")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id or 0, r.links, r.class_id, r["first"])
+                  for r in ngram_join.join_similar(frame).collect()))
+    assert got == [(0, 1, 7, False), (0, 2, 4, False), (4, 2, 4, True), (4, 2, 4, True),
+                   (7, 1, 7, True), (7, 2, 4, False), (9, 0, 9, True)]
+    kept = ngram_join.different_documents(frame).collect()
+    assert sorted(map(tuple, kept)) == [(4, one), (7, other), (9, "alone")]
+    unnamed = frame.where("doc_id IS NULL").unionByName(frame.where("doc_id IS NULL"))
+    assert sorted(r.text for r in ngram_join.different_documents(unnamed).collect()) == \
+        sorted([three, copy])
+
+
 def test_borderline_links_do_not_depend_on_other_texts(spark):
     rng = random.Random(6)
     texts = []
@@ -188,6 +216,15 @@ def test_budgets_go_to_siblings_before_ancestors(spark, docs, none):
     assert mixing.draw(none).count() == 0
 
 
+def test_branches_of_weight_zero_are_left_out(docs):
+    sources = {r.source for r in mixing.draw(docs).collect()}
+    drawn = mixing.draw(docs, weights={"short/en/s1": 0.0, "long": 0.0}).collect()
+    assert {r.source for r in drawn} == sources - {"s1"} and {r.domain for r in drawn} == {"short"}
+    assert mixing.draw(docs, weights={"short": 0.0, "long": 0.0}).count() == 0
+    with pytest.raises(ValueError):
+        mixing.draw(docs, weights={"short": -1.0})
+
+
 def test_toxic_words_are_learned_from_examples(spark, none):
     rng = random.Random(2)  # "grobulous" stands in for an insult
     rows = [(i, " ".join([word(rng) for _ in range(30)] + ["grobulous"] * (i % 4 == 0)),
