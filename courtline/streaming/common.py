@@ -1,13 +1,15 @@
-"""Stream sources over stored tables and idempotent partition upserts."""
+"""Stream sources over stored tables and upserts that can be repeated."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from courtline.session import materialize
+from courtline.sources.versions import read_rows, replace_groups
+
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,27 +36,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0
 
 
-def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame,
-                      keys: Sequence[str], partition: str, schema: T.StructType) -> None:
-    """Replace rows of ``keys`` in a table partitioned by ``partition``.
+def upsert_groups(path: str, updates: DataFrame, keys: list[str], group: list[str],
+                  schema: T.StructType) -> None:
+    """Put ``updates`` in the place of the stored rows with the same ``keys``.
 
-    Only the partitions the updates touch are read and rewritten (dynamic
-    partition overwrite). The merged rows are checkpointed first, which cuts
-    their lineage off the files being replaced, so a retried batch rewrites
-    the same content and the upsert is idempotent.
+    ``group`` names those of the keys, or columns that follow from them, by which
+    the table is stored. Only the groups that the updates touch are written again,
+    and all of them come into force at once. A batch that is repeated after a stop
+    leaves the same table.
     """
-    columns = [f.name for f in schema.fields]
-    updates = updates.select(*columns)
-    if table_exists(spark, path):
-        touched = updates.select(partition).distinct()
-        current = spark.read.schema(schema).parquet(path).select(*columns) \
-            .join(touched, partition, "left_semi")
-        merged = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    else:
-        merged = updates
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    updates = materialize(updates.select(*schema.fieldNames()), "updates")
+    touched = updates.select(*group).distinct()
+    stored = read_rows(updates.sparkSession, path, schema, group).join(touched, group, "left_semi")
+    merged = stored.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    replace_groups(path, merged, touched, group)
 
 
 def run_available(query) -> None:

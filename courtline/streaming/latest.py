@@ -2,8 +2,8 @@
 
 Both are streaming aggregations whose state holds one row per key (team of
 a league-season, or url), never the rows themselves. Each micro-batch emits
-the keys it changed (update mode) and upserts them into a table partitioned
-by season, rewriting only the seasons it touched.
+the keys it changed (update mode) and upserts them into a table stored by
+season, writing only the seasons it touched again.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from courtline.functions.html import url_season
 from courtline.functions.text import clean_team, record_part
 from courtline.session import work_dir
 from courtline.sources.tables import SCHEMAS, table_path
-from courtline.streaming.common import read_stream, run_available, upsert_partitions
+from courtline.sources.versions import read_rows
+from courtline.streaming.common import read_stream, run_available, upsert_groups
 
+LEAGUE_SEASON = ["league_id", "season"]
 STANDINGS_LATEST = T.StructType([
     T.StructField("league_id", T.LongType()), T.StructField("season", T.IntegerType()),
     T.StructField("team", T.StringType()), T.StructField("overall", T.StringType()),
@@ -31,9 +33,9 @@ FETCH_LATEST = T.StructType([
 ])
 
 
-def _upsert_each_batch(path: str, keys: list[str], schema: T.StructType):
+def _upsert_each_batch(path: str, keys: list[str], group: list[str], schema: T.StructType):
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.sparkSession, path, batch, keys, "season", schema)
+        upsert_groups(path, batch, keys, group, schema)
     return write
 
 
@@ -55,7 +57,7 @@ def start_standings_upsert(spark: SparkSession, source: str, out: str, checkpoin
     writer = (out_rows.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_upsert_each_batch(out, ["league_id", "season", "team"],
-                                               STANDINGS_LATEST)))
+                                               LEAGUE_SEASON, STANDINGS_LATEST)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -66,8 +68,7 @@ def stream_standings_upsert(spark: SparkSession, base: str) -> DataFrame:
     out = f"{root}/standings_latest"
     run_available(start_standings_upsert(spark, table_path(base, "standings_rows"), out,
                                          f"{root}/checkpoint"))
-    return spark.read.schema(STANDINGS_LATEST).parquet(out).select(
-        *[f.name for f in STANDINGS_LATEST.fields])
+    return read_rows(spark, out, STANDINGS_LATEST, LEAGUE_SEASON)
 
 
 def start_latest_page_fetch(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -88,7 +89,7 @@ def start_latest_page_fetch(spark: SparkSession, source: str, out: str, checkpoi
                              F.coalesce(url_season(F.col("url")), F.lit(0)).alias("season"))
     writer = (out_rows.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_upsert_each_batch(out, ["url"], FETCH_LATEST)))
+              .foreachBatch(_upsert_each_batch(out, ["url"], ["season"], FETCH_LATEST)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -99,5 +100,5 @@ def stream_latest_page_fetch(spark: SparkSession, base: str) -> DataFrame:
     out = f"{root}/fetch_latest"
     run_available(start_latest_page_fetch(spark, table_path(base, "stat_pages"), out,
                                           f"{root}/checkpoint"))
-    return spark.read.schema(FETCH_LATEST).parquet(out).select(
+    return read_rows(spark, out, FETCH_LATEST, ["season"]).select(
         "url", "page_id", "fetched_at", "status")

@@ -12,8 +12,10 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from courtline.sources.versions import read_rows
 from courtline.streaming import latest
-from tests.conftest import assert_same_rows
+from courtline.streaming.common import run_available, upsert_groups
+from tests.conftest import assert_same_rows, spark_rows
 
 
 def _rows(base, table, columns):
@@ -55,3 +57,24 @@ def test_latest_page_fetch_per_url(spark, folder):
             for url, (fetched_at, page_id, status) in newest.items()]
     got = [tuple(r) for r in latest.stream_latest_page_fetch(spark, base).collect()]
     assert_same_rows(got, want)
+
+
+def test_standings_go_on_from_saved_progress(spark, tables_dir, tmp_path):
+    """Newer scrapes arrive first, older ones after a stop, and the last batch is repeated."""
+    rows = pq.read_table(f"{tables_dir}/standings_rows.parquet").sort_by("scraped_at")
+    source, out, half = tmp_path / "source", str(tmp_path / "out"), len(rows) // 2
+    source.mkdir()
+    batches = []
+    for name, part in [("a", rows.slice(half)), ("b", rows.slice(0, half))]:
+        pq.write_table(part, source / f"{name}.parquet")
+        query = latest.start_standings_upsert(spark, str(source), out, str(tmp_path / "progress"))
+        run_available(query)
+        batches.append(sum(p["numInputRows"] for p in query.recentProgress))
+    assert batches == [len(rows) - half, half]
+    want = spark_rows(latest.stream_standings_upsert(spark, tables_dir))
+    stored = read_rows(spark, out, latest.STANDINGS_LATEST, latest.LEAGUE_SEASON)
+    assert_same_rows(spark_rows(stored), want)
+    upsert_groups(out, stored.limit(20), ["league_id", "season", "team"], latest.LEAGUE_SEASON,
+                  latest.STANDINGS_LATEST)
+    again = read_rows(spark, out, latest.STANDINGS_LATEST, latest.LEAGUE_SEASON)
+    assert_same_rows(spark_rows(again), want)
