@@ -68,8 +68,10 @@ NAMES = {
                             for sign in (" v", " version ")]
      for short, kind, version in [("GPL", "", "3.0"), ("GPL", "", "2.0"), ("AGPL", "Affero ", "3.0"),
                                   ("LGPL", "Lesser ", "3.0"), ("LGPL", "Lesser ", "2.1")]}
-NOTICES += [(name, f"{lead} the {called}") for name, all_names in NAMES.items()
-            for called in all_names for lead in ("under", "of")]
+# The long LGPL names go without "under": with it, 4 of 5 shingles would fit the other version too.
+NOTICES += [(name, f"{lead}the {called}") for name, all_names in NAMES.items()
+            for called in all_names
+            for lead in ([""] if name.startswith("LGPL") else ["under ", "of "])]
 # Shorter names need a verb to make five words.
 NOTICES += [(name, f"{lead} the {name} License") for name in ("MIT", "ISC", "BSD") for lead in (
     "licensed under", "distributed under", "available under", "published under",

@@ -135,6 +135,7 @@ def test_usual_wordings_name_one_licence(spark):
                        "not use this file except in compliance with the License. You may obtain a "
                        "copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
         ("LGPL-2.1", "SPDX-License-Identifier: LGPL-2.1-or-later"),
+        ("LGPL-2.1", "Released under the GNU Lesser General Public License version 2.1"),
         ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"),
         ("CC-BY-SA-3.0", "Text under CC BY-SA 3.0, see below"),
         ("CC-BY-NC-SA-4.0", "Images: CC BY-NC-SA 4.0"),
