@@ -27,6 +27,9 @@ FEATURES = ["g", "p3", "p3_pct", "p2", "p2_pct", "ft", "ft_pct", "trb", "ast", "
 # Features min-max scaled before modelling.
 SCALED = ["p3", "p3_pct", "p2", "p2_pct", "ft", "ft_pct", "trb", "ast", "stl", "blk", "tov",
           "pts", "win_contrib"]
+# The season statistics that the features are derived from.
+SOURCES = [*ID_COLUMNS, "g", "mp", *[c for c in SCALED if c != "win_contrib"], "per", "ts_pct",
+           "trb_pct", "ast_pct", "tov_pct", "usg_pct", "ows", "dws", "obpm", "dbpm", "wins"]
 GAMES_IN_SEASON = 82
 MINUTES_IN_GAME = 48
 
@@ -62,7 +65,7 @@ def features_from_stats(stats: DataFrame, by: Sequence[str] = (),
 
 
 def feature_table_df(tables: LeagueTables) -> DataFrame:
-    return features_from_stats(season_stats_df(tables))
+    return features_from_stats(season_stats_df(tables, columns=SOURCES))
 
 
 def feature_table(spark: SparkSession, base: str) -> DataFrame:
@@ -72,7 +75,7 @@ def feature_table(spark: SparkSession, base: str) -> DataFrame:
 
 def min_max_scale_by_season(spark: SparkSession, base: str) -> DataFrame:
     """Model features with the scaling fitted within each league-season."""
-    return features_from_stats(season_stats_df(LeagueTables(spark, base)),
+    return features_from_stats(season_stats_df(LeagueTables(spark, base), columns=SOURCES),
                                by=["league_id", "season"])
 
 
@@ -81,13 +84,13 @@ def feature_table_calendar_games(spark: SparkSession, base: str) -> DataFrame:
     tables = LeagueTables(spark, base)
     # One row per season over a fixed season span: a bounded broadcast.
     calendar = F.broadcast(tables.season_calendar.select("season", "scheduled_games"))
-    stats = season_stats_df(tables).join(calendar, "season", "left")
+    stats = season_stats_df(tables, columns=SOURCES).join(calendar, "season", "left")
     return features_from_stats(stats, games=F.col("scheduled_games"))
 
 
 def scaler_bounds(spark: SparkSession, base: str) -> DataFrame:
     """Minimum and maximum behind the global feature scaling, one row per scaled column."""
-    derived = derive(season_stats_df(LeagueTables(spark, base)))
+    derived = derive(season_stats_df(LeagueTables(spark, base), columns=SOURCES))
     return bounds_long(min_max_bounds(derived, SCALED), SCALED)
 
 
@@ -105,7 +108,7 @@ def win_contrib_all_time(spark: SparkSession, base: str) -> DataFrame:
 
     The factors are decimals, so their exact product ranks the rows and tells which are equal.
     """
-    stats = season_stats_df(LeagueTables(spark, base)).where("wins IS NOT NULL")
+    stats = season_stats_df(LeagueTables(spark, base), columns=SOURCES).where("wins IS NOT NULL")
 
     def exact(name: str) -> Column:
         return F.col(name).cast("decimal(9,3)")
