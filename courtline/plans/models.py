@@ -17,9 +17,10 @@ from courtline.operators.linear import LinearFit, fit_linear
 from courtline.operators.metrics import correlation_long, rmse, weighted_rank_error
 from courtline.operators.ranking import dense_rank_within, top_n
 from courtline.operators.split import attach_split, hash_order_split, seeded_sample
-from courtline.plans.features import FEATURES, features_from_stats
+from courtline.plans.features import FEATURES, SOURCES, feature_table_df, features_from_stats
 from courtline.plans.season_stats import season_stats_df
-from courtline.plans.training import NUMERIC_COLUMNS, season_split, training_set_df
+from courtline.plans.training import NUMERIC_COLUMNS, season_split, training_from
+from courtline.plans.votes import votes_df
 from courtline.session import materialize
 from courtline.sources.tables import LeagueTables
 
@@ -50,10 +51,16 @@ class ShareModels:
     def tables(self) -> LeagueTables:
         return LeagueTables(self.spark, self.base)
 
+    @property
+    def features(self) -> DataFrame:
+        """The feature table; the season statistics behind it are built and stored once."""
+        return self._memo("features", lambda: feature_table_df(self.tables))
+
     @property
     def training(self) -> DataFrame:
         def build():
-            return materialize(training_set_df(self.tables), "training")
+            return materialize(training_from(votes_df(self.tables.award_ballots), self.features),
+                               "training")
         return self._memo("training", build)
 
     def linear_split(self) -> DataFrame:
@@ -98,7 +105,7 @@ class ShareModels:
     def running_season_features(self, season: int = RUNNING_SEASON) -> DataFrame:
         """The running season's lines through the feature rules, scaled on themselves,
         keeping players with more than half the games and half the minutes."""
-        return eligible(features_from_stats(season_stats_df(self.tables, season)))
+        return eligible(features_from_stats(season_stats_df(self.tables, season, SOURCES)))
 
 
 def eligible(features: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtline.plans.features import FEATURES, feature_table_df, features_from_stats
+from courtline.plans.features import FEATURES, SOURCES, features_from_stats
 from courtline.plans.models import RUNNING_SEASON, share_models
 from courtline.plans.pages import FAILED_PAGE_FETCHES_SQL, failure_reason
 from courtline.plans.season_stats import SEASON_STATS_BUILD_SQL, season_stats_df
@@ -103,14 +103,14 @@ def season_feature_drift(spark: SparkSession, base: str, limit: float = DRIFT_LI
     The running season's features are scaled on that season alone, as they are
     when its players are scored.
     """
-    tables = LeagueTables(spark, base)
-    features = materialize(feature_table_df(tables), "features")
-    seasons = (share_models(spark, base).linear_split().where(F.col("split") == "train")
+    models = share_models(spark, base)
+    features = models.features
+    seasons = (models.linear_split().where(F.col("split") == "train")
                .select("season").distinct())
     trained = feature_summary(features.join(seasons, "season", "left_semi"), []).select(
         "feature", F.col("mean").alias("train_mean"), F.col("spread").alias("train_spread"),
         F.col("varies").alias("train_varies"))
-    running = features_from_stats(season_stats_df(tables, running_season))
+    running = features_from_stats(season_stats_df(models.tables, running_season, SOURCES))
     compared = features.where(F.col("season") != running_season).unionByName(running)
     shift = F.when(F.col("train_varies"),
                    (F.col("mean") - F.col("train_mean")) / F.col("train_spread"))
