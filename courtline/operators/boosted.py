@@ -1,13 +1,13 @@
 """Boosted regression trees with row-weighted squared error and early stopping.
 
 For squared error with weight w, the gradient of a row is (p - y) w and its second
-derivative w, so all a split needs is their sums on each side. Features are binned once.
-One aggregation per tree level then sums both by node, feature and bin, and the driver
-picks the splits from these sums, whose number doesn't depend on the rows. The first
-level of a tree also brings the errors of the trees so far.
+derivative w, so all a split needs is their sums on each side, by node, feature and bin.
 
-Tasks get the trees found so far and work out the rows' predictions anew, so a fit keeps
-no state on the executors, and a lost one costs a re-read of its rows.
+The rows stay in blocks on the executors, with their bins and their prediction so far. One
+job per tree level adds up these sums over all blocks, and the driver picks the splits from
+the totals, whose number doesn't depend on the rows. Every few rounds the blocks take in
+the newest trees, so a round costs about the same however many trees came before it. A
+lost block is worked out anew from its rows and the trees.
 
 The model starts from the mean label, every tree is shrunk by the learning rate, and the
 number of trees with the lowest validation error is kept. If these trees do not beat the
@@ -18,17 +18,19 @@ validation rows would otherwise let through a model that is worse than no model.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BINS = 32
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 100_000
+TREES_APART = 25  # that the rows' stored predictions may lack
 
 
 def rank_weight(rank: Column, weights: tuple[int, int, int] = (3, 2, 1)) -> Column:
@@ -157,57 +159,78 @@ def binned_rows(rows: DataFrame, features: Sequence[str], edges: list[np.ndarray
         digitise, "valid boolean, label double, weight double, bins binary")
 
 
+@dataclass(frozen=True)
+class Block:
+    """Some rows of a fit, with their predictions so far; only train rows have a weight."""
+    binned: np.ndarray
+    valid: np.ndarray
+    label: np.ndarray
+    weight: np.ndarray
+    predicted: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Iterator[Row], width: int, base: float) -> Block:
+        valid, label, weight, bins = list(zip(*rows)) or [()] * 4
+        binned = np.frombuffer(b"".join(bins), np.uint8).reshape(-1, width)
+        valid = np.array(valid, bool)
+        return cls(np.asfortranarray(binned), valid, np.array(label, float),
+                   np.where(valid, 0.0, np.array(weight, float)), np.full(len(valid), base))
+
+    def after(self, trees: list[Tree], step: float) -> Block:
+        return replace(self, predicted=self.predicted + step * sum(
+            tree.predict(self.binned) for tree in trees))
+
+    def sums(self, tree: Tree, level: int) -> np.ndarray:
+        """Gradients and weights by node of this level, feature and bin."""
+        width, nodes = self.binned.shape[1], 2 ** level
+        found = np.zeros((2, nodes, width, BINS))
+        first = (tree.nodes(self.binned, level) - (nodes - 1)) * BINS
+        for part, values in enumerate(((self.predicted - self.label) * self.weight, self.weight)):
+            for feature in range(width):
+                found[part, :, feature] = np.bincount(
+                    first + self.binned[:, feature], values, nodes * BINS).reshape(nodes, BINS)
+        return found
+
+    def errors(self, base: float) -> np.ndarray:
+        """For train and validation rows each: rows, squared errors, and how much smaller
+        they are than those of the mean, plain and squared."""
+        error = (self.label - self.predicted) ** 2
+        gained = (self.label - base) ** 2 - error
+        return np.array([[of.sum(), error[of].sum(), gained[of].sum(), (gained[of] ** 2).sum()]
+                         for of in (~self.valid, self.valid)], float)
+
+
 @dataclass
 class Boosting:
-    """A fit in progress: its binned rows and the trees found so far."""
-    rows: DataFrame
-    width: int
+    """A fit in progress: its rows and the trees found so far."""
+    rows: RDD
     base: float
     step: float
     penalty: float
     least_weight: float
     trees: list[Tree] = field(default_factory=list)
 
-    def sums(self, tree: Tree, level: int) -> tuple[np.ndarray, np.ndarray]:
-        """Gradients and weights by node of this level, feature and bin; and error sums.
-
-        The error sums are, for train and validation rows each: rows, squared errors,
-        and how much smaller they are than those of the mean, plain and squared.
-        """
-        width, nodes, trees, base, step = self.width, 2 ** level, self.trees, self.base, self.step
-        cells = nodes * width * BINS
-
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((2, cells + 4))
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
-                valid, label, weight = (batch.column(c).to_numpy(zero_copy_only=False)
-                                        for c in ("valid", "label", "weight"))
-                binned = np.frombuffer(b"".join(batch.column("bins").to_pylist()), np.uint8)
-                binned = binned.reshape(-1, width)
-                predicted = base + step * sum(t.predict(binned) for t in trees)
-                error = (label - predicted) ** 2
-                gained = (label - base) ** 2 - error
-                for part in (0, 1):
-                    of = valid == bool(part)
-                    total[part, cells:] += [of.sum(), error[of].sum(), gained[of].sum(),
-                                            (gained[of] ** 2).sum()]
-                binned, weight = binned[~valid], weight[~valid]
-                gradient = (predicted - label)[~valid] * weight
-                node = tree.nodes(binned, level) - (nodes - 1)
-                cell = ((node[:, None] * width + np.arange(width)) * BINS + binned).ravel()
-                for part, value in enumerate((gradient, weight)):
-                    total[part, :cells] += np.bincount(cell, np.repeat(value, width), cells)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(cells + 4)), *map(pa.array, total)], ["cell", "a", "b"])
-
-        summed = (self.rows.mapInArrow(add, "cell long, a double, b double").groupBy("cell")
-                  .agg(F.sum("a").alias("a"), F.sum("b").alias("b")).toArrow())
-        total = np.zeros((2, cells + 4))
-        for part, name in enumerate("ab"):
-            total[part, summed.column("cell").to_numpy()] = summed.column(name).to_numpy()
-        return total[:, :cells].reshape(2, nodes, width, BINS), total[:, cells:]
+    def __post_init__(self):
+        self.blocks, self.taken_in = self.rows, 0
+
+    def total(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
+        """The sum of a measure over all blocks, once they know all trees."""
+        newest, step = self.trees[self.taken_in:], self.step
+        return self.blocks.map(lambda block: measure(block.after(newest, step))).reduce(np.add)
+
+    def add(self, tree: Tree) -> None:
+        self.trees.append(tree)
+        if len(self.trees) - self.taken_in == TREES_APART:
+            trees, step, old = list(self.trees), self.step, self.blocks
+            self.blocks = self.rows.map(lambda block: block.after(trees, step)).persist(
+                StorageLevel.MEMORY_AND_DISK)
+            self.taken_in = len(trees)
+            if old is not self.rows:
+                old.unpersist()
+
+    def end(self) -> None:
+        self.blocks.unpersist()
+        self.rows.unpersist()
 
     def split(self, tree: Tree, level: int, sums: np.ndarray) -> None:
         """Split every node of the level where the error falls most, or not at all."""
@@ -252,25 +275,31 @@ def fit_boosted(train: DataFrame, valid: DataFrame, features: list[str], label:
     size = train.agg(F.count(label), F.avg(label)).first()
     base = float(size[1]) if size[0] else 0.0
     edges = bin_edges(train, features)
-    binned = binned_rows(rows, features, edges).coalesce(1 + size[0] // ROWS_PER_TASK).cache()
-    state = Boosting(binned, len(features), base, step, penalty, least_weight)
+    width = len(features)
+    blocks = (binned_rows(rows, features, edges).repartition(1 + size[0] // ROWS_PER_TASK).rdd
+              .mapPartitions(lambda part: [Block.of(part, width, base)])
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    state = Boosting(blocks, base, step, penalty, least_weight)
     fit = BoostedFit(tuple(features), base, step, edges, [])
     best, beaten = 0, []
     for done in range(max_rounds + 1):
         tree = Tree(depth)
-        sums, errors = state.sums(tree, 0)
-        count, squares, gained, gained_squares = errors[1]
-        fit.train_rmse.append(math.sqrt(errors[0][1] / errors[0][0]) if errors[0][0] else math.nan)
-        fit.valid_rmse.append(math.sqrt(squares / count) if count else math.nan)
-        beaten.append(gained > certainty * math.sqrt(max(gained_squares - gained ** 2 / count, 0))
-                      if count else False)
+        first = state.total(lambda block: np.concatenate(
+            [block.errors(base).ravel(), block.sums(tree, 0).ravel()]))
+        (count, train_squares, *_), (valid_count, squares, gained, gained_squares) = (
+            first[:8].reshape(2, 4))
+        fit.train_rmse.append(math.sqrt(train_squares / count) if count else math.nan)
+        fit.valid_rmse.append(math.sqrt(squares / valid_count) if valid_count else math.nan)
+        beaten.append(gained > certainty * math.sqrt(
+            max(gained_squares - gained ** 2 / valid_count, 0)) if valid_count else False)
         if fit.valid_rmse[done] < fit.valid_rmse[best]:
             best = done
-        if done == max_rounds or done - best >= patience or not count:
+        if done == max_rounds or done - best >= patience or not valid_count:
             break
-        for level in range(depth):
-            state.split(tree, level, sums if level == 0 else state.sums(tree, level)[0])
-        state.trees.append(tree)
-    binned.unpersist()
+        state.split(tree, 0, first[8:].reshape(2, 1, width, BINS))
+        for level in range(1, depth):
+            state.split(tree, level, state.total(lambda block: block.sums(tree, level)))
+        state.add(tree)
+    state.end()
     fit.trees = state.trees[:best] if beaten[best] else []
     return fit

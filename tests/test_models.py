@@ -215,3 +215,18 @@ def test_no_tree_is_kept_without_a_sure_gain(spark):
     assert fit.best_rounds == 0 and len(fit.valid_rmse) == 6
     assert {r.pred_share for r in fit.predict(data).collect()} == {fit.base}
     assert boosted.sum_sql(["1", "2", "3"]) == "(1 + (2 + 3))"
+
+
+def test_stored_predictions_follow_the_trees(spark, monkeypatch):
+    """Rows take in new trees every few rounds; the errors stay those of all trees so far."""
+    monkeypatch.setattr(boosted, "TREES_APART", 3)
+    predicted = []
+    monkeypatch.setattr(boosted.Boosting, "total", lambda self, measure, total=boosted.Boosting.total:
+                        predicted.append(len(self.trees) - self.taken_in) or total(self, measure))
+    rng = np.random.default_rng(5)
+    x = rng.uniform(size=200)
+    rows = spark.createDataFrame([(float(a), float(a * a), 1.0) for a in x], "a double, y double, w double")
+    fit = fit_boosted(rows, rows, ["a"], "y", "w", max_rounds=8)
+    assert max(predicted) == 2 and fit.best_rounds == 8
+    assert fit.valid_rmse[8] == pytest.approx(
+        np.sqrt(np.mean([(r.pred_share - r.y) ** 2 for r in fit.predict(rows).collect()])))
