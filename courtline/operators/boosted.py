@@ -61,14 +61,23 @@ class Tree:
         self.leaves = np.zeros(inner + 1)
 
     def nodes(self, binned: np.ndarray, level: int) -> np.ndarray:
-        """The node that each row reaches after ``level`` splits."""
-        node, row = np.zeros(len(binned), np.int64), np.arange(len(binned))
-        for _ in range(level):
-            node = 2 * node + 1 + (binned[row, self.features[node]] > self.bins[node])
-        return node
+        """Each row's place, from 0, among the nodes that ``level`` splits lead to.
+
+        Every node compares one whole column, which is much faster than to look up
+        each row's own feature.
+        """
+        place = np.zeros(len(binned), np.min_scalar_type(2 ** self.depth))
+        for above in range(level):
+            right = np.zeros(len(binned), bool)
+            for at in range(2 ** above):
+                node = 2 ** above - 1 + at
+                if self.bins[node] < BINS:
+                    right |= (place == at) & (binned[:, self.features[node]] > self.bins[node])
+            place = 2 * place + right
+        return place
 
     def predict(self, binned: np.ndarray) -> np.ndarray:
-        return self.leaves[self.nodes(binned, self.depth) - len(self.features)]
+        return self.leaves[self.nodes(binned, self.depth)]
 
     def sql(self, names: Sequence[str], edges: list[np.ndarray], step: float, node: int = 0) -> str:
         """The tree's shrunk prediction; a missing feature goes left."""
@@ -184,11 +193,12 @@ class Block:
         """Gradients and weights by node of this level, feature and bin."""
         width, nodes = self.binned.shape[1], 2 ** level
         found = np.zeros((2, nodes, width, BINS))
-        first = (tree.nodes(self.binned, level) - (nodes - 1)) * BINS
-        for part, values in enumerate(((self.predicted - self.label) * self.weight, self.weight)):
-            for feature in range(width):
-                found[part, :, feature] = np.bincount(
-                    first + self.binned[:, feature], values, nodes * BINS).reshape(nodes, BINS)
+        first = tree.nodes(self.binned, level).astype(np.int64) * BINS
+        gradient = (self.predicted - self.label) * self.weight
+        for feature in range(width):
+            bins = first + self.binned[:, feature]
+            for part, values in enumerate((gradient, self.weight)):
+                found[part, :, feature] = np.bincount(bins, values, nodes * BINS).reshape(nodes, BINS)
         return found
 
     def errors(self, base: float) -> np.ndarray:

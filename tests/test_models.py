@@ -230,3 +230,17 @@ def test_stored_predictions_follow_the_trees(spark, monkeypatch):
     assert max(predicted) == 2 and fit.best_rounds == 8
     assert fit.valid_rmse[8] == pytest.approx(
         np.sqrt(np.mean([(r.pred_share - r.y) ** 2 for r in fit.predict(rows).collect()])))
+
+
+def test_rows_reach_the_leaf_that_a_walk_down_the_tree_finds():
+    rng = np.random.default_rng(6)
+    tree, binned = boosted.Tree(3), rng.integers(0, boosted.BINS, (300, 4)).astype(np.uint8)
+    tree.features, tree.bins = rng.integers(0, 4, 7), rng.integers(5, 25, 7)
+    tree.bins[[1, 5]] = boosted.BINS  # these nodes aren't split
+    tree.leaves = np.arange(8.0)
+    for row, leaf in zip(binned, tree.predict(binned)):
+        node = 0
+        while node < 7:
+            node = 2 * node + 1 + int(row[tree.features[node]] > tree.bins[node])
+        assert leaf == node - 7
+        assert tree.nodes(row[None], 2)[0] == (node - 1) // 2 - 3
