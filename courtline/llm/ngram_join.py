@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.components import components
-from courtline.llm.text import read_documents, steps, text_digest, without_rows
+from courtline.llm.text import likely_among, read_documents, steps, text_digest, without_rows
 from courtline.session import materialize
 
 SHINGLE_WORDS = 5
@@ -258,6 +258,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
                              .join(wanted, "text_id", "left_semi"), "wanted")
         source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                              text_digest(F.col("text")).alias("digest"))
+        source = likely_among(source, chosen, "digest")
         same = (source["digest"] == chosen["digest"]) & source["doc_id"].eqNullSafe(chosen["copy_of"])
         sets = source.join(chosen, same).select("text_id", shingle_set(F.col("text")).alias("shingles"))
         # A row repeated with its id and text would give its set twice.

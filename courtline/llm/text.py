@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+BITMAP_BITS = 32_768  # what Spark's bitmap functions put into one row
+BITS_PER_KEY = 16
+MOST_BITMAPS = 4096  # 16 MB; for more keys the bitmaps let more other rows through
 
 
 def read_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -33,6 +36,22 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """The ``rows`` whose key occurs in the stored table ``wanted``, and about one in 16 others.
+
+    Every wanted key sets one bit. The bits are small enough to be sent to all tasks, so a
+    join of wide rows with ``wanted`` needs to shuffle only the rows left here.
+    """
+    bitmaps = min(wanted.count() * BITS_PER_KEY // BITMAP_BITS + 1, MOST_BITMAPS)
+    place = F.pmod(F.xxhash64(*key), F.lit(bitmaps * BITMAP_BITS))
+    number, bit = (F.floor(place / BITMAP_BITS).alias("bitmap_no"), F.pmod(place, F.lit(BITMAP_BITS)))
+    bits = wanted.groupBy(number).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    return (rows.withColumn("bitmap_no", number).join(F.broadcast(bits), "bitmap_no")
+            .where(F.getbit(byte.cast("int"), (bit % 8).cast("int")) == 1)
+            .select(*rows.columns))
+
+
 def steps(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
     """Cut a batch into runs of rows, (first, end), of about ``limit`` in total size."""
     first = total = 0

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.llm import (exact_dedup, license_scan, mixing, ngram_join, quality_rules,
-                           repeated_passages, sharding, suffix_array, toxicity, warc)
+                           repeated_passages, sharding, suffix_array, text, toxicity, warc)
 from courtline.llm import sentencepiece_codec as codec
 from courtline.llm.components import components
 from courtline.session import work_dir
@@ -163,6 +163,19 @@ def test_similar_texts_are_linked_as_by_brute_force(docs, none):
     assert ngram_join.join_similar(none).count() == 0
 
 
+def test_texts_that_meet_no_other_are_not_shuffled(spark, monkeypatch):
+    """Every wanted row passes the bitmaps, and few others do, also with few bits for many keys."""
+    rows = spark.range(40_000).select("id", F.md5(F.col("id").cast("string")).alias("digest"))
+    wanted = rows.where("id % 10 = 0")
+    for most, others in ((4096, 0.1), (1, 0.2)):
+        monkeypatch.setattr(text, "MOST_BITMAPS", most)
+        found = text.likely_among(rows, wanted, "digest")
+        assert found.columns == rows.columns
+        assert found.where("id % 10 = 0").count() == 4000
+        assert found.where("id % 10 > 0").count() < others * 36_000
+    assert text.likely_among(rows, wanted.limit(0), "digest").count() == 0
+
+
 def test_ids_do_not_decide_which_texts_are_alike(spark, none):
     rng = random.Random(8)
     words = [word(rng) + word(rng) for _ in range(80)]
