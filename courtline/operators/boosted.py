@@ -5,7 +5,9 @@ derivative w, so all a split needs is their sums on each side, by node, feature
 
 The rows stay in blocks on the executors, with their bins and their prediction so far. One
 job per tree level adds up these sums over all blocks, and the driver picks the splits from
-the totals, whose number doesn't depend on the rows. Every few rounds the blocks take in
+the totals, whose number doesn't depend on the rows. The first level's sums are also split by
+the features that are likely to part the rows there. If one of them does, they hold the second
+level's sums as well, whichever the bin, and save its job. Every few rounds the blocks take in
 the newest trees, so a round costs about the same however many trees came before it. A
 lost block is worked out anew from its rows and the trees.
 
@@ -31,6 +33,8 @@ from pyspark.sql import types as T
 BINS = 32
 ROWS_PER_TASK = 100_000
 TREES_APART = 25  # that the rows' stored predictions may lack
+BLOCKS_AT_ONCE = 50  # whose sums the driver takes directly; more are added up in tasks first
+LIKELY_FEATURES = 2  # for a tree's first split, by their gain in the tree before
 
 
 def rank_weight(rank: Column, weights: tuple[int, int, int] = (3, 2, 1)) -> Column:
@@ -191,9 +195,16 @@ class Block:
 
     def sums(self, tree: Tree, level: int) -> np.ndarray:
         """Gradients and weights by node of this level, feature and bin."""
-        width, nodes = self.binned.shape[1], 2 ** level
+        return self.sums_by(tree.nodes(self.binned, level), 2 ** level)
+
+    def sums_by_bin(self, features: Sequence[int]) -> np.ndarray:
+        """For each of these features, gradients and weights by its bin, feature and bin."""
+        return np.array([self.sums_by(self.binned[:, feature], BINS) for feature in features])
+
+    def sums_by(self, place: np.ndarray, nodes: int) -> np.ndarray:
+        width = self.binned.shape[1]
         found = np.zeros((2, nodes, width, BINS))
-        first = tree.nodes(self.binned, level).astype(np.int64) * BINS
+        first = place.astype(np.int64) * BINS
         gradient = (self.predicted - self.label) * self.weight
         for feature in range(width):
             bins = first + self.binned[:, feature]
@@ -219,14 +230,17 @@ class Boosting:
     penalty: float
     least_weight: float
     trees: list[Tree] = field(default_factory=list)
+    likely: list[int] = field(default_factory=lambda: [0])
 
     def __post_init__(self):
         self.blocks, self.taken_in = self.rows, 0
+        self.many = self.rows.getNumPartitions() > BLOCKS_AT_ONCE
 
     def total(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
         """The sum of a measure over all blocks, once they know all trees."""
         newest, step = self.trees[self.taken_in:], self.step
-        return self.blocks.map(lambda block: measure(block.after(newest, step))).reduce(np.add)
+        measured = self.blocks.map(lambda block: measure(block.after(newest, step)))
+        return measured.treeReduce(np.add) if self.many else measured.reduce(np.add)
 
     def add(self, tree: Tree) -> None:
         self.trees.append(tree)
@@ -242,6 +256,18 @@ class Boosting:
         self.blocks.unpersist()
         self.rows.unpersist()
 
+    def grow(self, tree: Tree, by_bin: np.ndarray) -> None:
+        """Split all levels, given the sums by bin of the likely features."""
+        used = self.likely
+        self.split(tree, 0, by_bin[0].sum(axis=1, keepdims=True))
+        for level in range(1, tree.depth):
+            if level == 1 and tree.features[0] in used:
+                sums, last = by_bin[used.index(tree.features[0])], tree.bins[0] + 1
+                sums = np.stack([sums[:, :last].sum(axis=1), sums[:, last:].sum(axis=1)], axis=1)
+            else:
+                sums = self.total(lambda block: block.sums(tree, level))
+            self.split(tree, level, sums)
+
     def split(self, tree: Tree, level: int, sums: np.ndarray) -> None:
         """Split every node of the level where the error falls most, or not at all."""
         for place, (gradients, weights) in enumerate(zip(*sums)):
@@ -257,6 +283,8 @@ class Boosting:
             gain = np.where(enough, drop(left, left_weight) + drop(right, right_weight)
                             - drop(all_, all_weight), 0.0)
             feature, last = np.unravel_index(gain.argmax(), gain.shape)
+            if level == 0:
+                self.likely = np.argsort(-gain.max(axis=1))[:LIKELY_FEATURES].tolist()
             sides = [(all_, all_weight), (0.0, 0.0)]
             if gain[feature, last] > 1e-12:
                 tree.features[node], tree.bins[node] = feature, last
@@ -294,8 +322,9 @@ def fit_boosted(train: DataFrame, valid: DataFrame, features: list[str], label:
     best, beaten = 0, []
     for done in range(max_rounds + 1):
         tree = Tree(depth)
+        likely = state.likely
         first = state.total(lambda block: np.concatenate(
-            [block.errors(base).ravel(), block.sums(tree, 0).ravel()]))
+            [block.errors(base).ravel(), block.sums_by_bin(likely).ravel()]))
         (count, train_squares, *_), (valid_count, squares, gained, gained_squares) = (
             first[:8].reshape(2, 4))
         fit.train_rmse.append(math.sqrt(train_squares / count) if count else math.nan)
@@ -306,9 +335,7 @@ def fit_boosted(train: DataFrame, valid: DataFrame, features: list[str], label:
             best = done
         if done == max_rounds or done - best >= patience or not valid_count:
             break
-        state.split(tree, 0, first[8:].reshape(2, 1, width, BINS))
-        for level in range(1, depth):
-            state.split(tree, level, state.total(lambda block: block.sums(tree, level)))
+        state.grow(tree, first[8:].reshape(len(likely), 2, BINS, width, BINS))
         state.add(tree)
     state.end()
     fit.trees = state.trees[:best] if beaten[best] else []

@@ -244,3 +244,32 @@ def test_rows_reach_the_leaf_that_a_walk_down_the_tree_finds():
             node = 2 * node + 1 + int(row[tree.features[node]] > tree.bins[node])
         assert leaf == node - 7
         assert tree.nodes(row[None], 2)[0] == (node - 1) // 2 - 3
+
+
+@pytest.mark.parametrize("at_once", [50, 0])
+def test_one_job_serves_the_first_two_levels(spark, monkeypatch, at_once):
+    """With every feature among the likely ones, a tree of two levels takes one job, not two."""
+    rng = np.random.default_rng(8)
+    x = rng.integers(0, 9, (150, 2)) / 4
+    rows = spark.createDataFrame([(float(a), float(b), float(a * b + (a > 1)), 1.0 + i % 3)
+                                  for i, (a, b) in enumerate(x)], "a double, b double, y double, w double")
+    monkeypatch.setattr(boosted, "BLOCKS_AT_ONCE", at_once)
+    jobs = []
+    monkeypatch.setattr(boosted.Boosting, "total", lambda self, measure, total=boosted.Boosting.total:
+                        jobs.append(len(self.trees)) or total(self, measure))
+
+    def fit():
+        jobs.clear()
+        return fit_boosted(rows, rows, ["a", "b"], "y", "w", max_rounds=5, depth=2)
+
+    shared = fit()
+    assert jobs.count(0) <= 2 and [jobs.count(tree) for tree in range(1, 6)] == [1] * 5
+    monkeypatch.setattr(boosted.Boosting, "grow", lambda self, tree, by_bin: [
+        self.split(tree, level, self.total(lambda block: block.sums(tree, level))) for level in (0, 1)])
+    apart = fit()
+    assert jobs.count(1) == 3 and shared.best_rounds == apart.best_rounds == 5
+    assert shared.valid_rmse == pytest.approx(apart.valid_rmse)
+    for one, other in zip(shared.trees, apart.trees):
+        assert one.features.tolist() == other.features.tolist()
+        assert one.bins.tolist() == other.bins.tolist()
+        assert one.leaves == pytest.approx(other.leaves)
