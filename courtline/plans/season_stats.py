season_stats_build: cleaned lines are joined without another shuffle

Symptom: season_stats_build shuffled 521 MB over tables of 57 MB, most of it lines that had just been shuffled.
Evidence: Cleaning deals each table's lines by player (180 MB). They were then stored, and shuffled again by the whole stint key, once to count lines without a partner (46 MB) and once for the season table (159 MB).
Fix: Cleaned lines hold one row per player, so they are joined by player where cleaning left them. The pairs are stored once and serve both the counts and the season table; pos, age, tm and g are compared within a pair.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1203 -> 1082 s, shuffle 5.38 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.45 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 395 -> 395 MB; at 6 GB of input CPU 4820 -> 4450 s, shuffle 32.53 -> 19.53 GB, spill 0.00 -> 0.00 GB, read 9.53 -> 8.91 GB, longest task 70 -> 62 s, peak JVM execution memory of a task 642 -> 642 MB; with hot keys, at 1 GB of input CPU 1213 -> 1268 s, shuffle 5.37 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.45 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 395 -> 395 MB.

@@ -38,11 +38,18 @@ def season_schema() -> T.StructType:
 SEASON_SCHEMA = season_schema()
 
 
-def season_stats_from_lines(per_game: DataFrame, advanced: DataFrame,
-                            wins: DataFrame) -> DataFrame:
-    """Matched stint pairs with the team's wins (NULL when no team row matches)."""
-    matched = per_game.drop("line_id").join(advanced.drop("line_id", "mp_total"), STINT_KEY)
-    return with_wins(matched, wins).select(*SEASON_COLUMNS)
+def season_stats_from_lines(per_game: DataFrame, advanced: DataFrame, wins: DataFrame,
+                            store_misses: bool = False) -> DataFrame:
+    """Matched stint pairs with the team's wins (NULL when no team row matches).
+
+    With ``store_misses``, the number of lines without a partner is stored as well. The
+    pairs are then stored first, so that both results read them.
+    """
+    pairs = stint_pairs(per_game.drop("line_id"), advanced.drop("line_id", "mp_total"))
+    if store_misses:
+        pairs = materialize(pairs, "stint-pairs")
+        materialize(join_miss_counts(pairs), "join-misses")
+    return with_wins(pairs.where("_matched"), wins).select(*SEASON_COLUMNS)
 
 
 def with_wins(lines: DataFrame, wins: DataFrame) -> DataFrame:
@@ -77,24 +84,21 @@ def season_stats_build(spark: SparkSession, base: str, table: str | None = None)
     """
     table = table or f"{shared_folder(spark)}/season-stats-{sha256(base.encode()).hexdigest()[:12]}"
     tables = LeagueTables(spark, base)
-    per_game = materialize(clean_stat_lines_df(tables.per_game_rows), "clean-lines")
-    advanced = materialize(clean_advanced_lines_df(tables.advanced_rows), "advanced-lines")
-    materialize(join_miss_counts(per_game, advanced), "join-misses")
     rebuilt = tables.per_game_rows.select("season").distinct()
     replace_groups(table, season_stats_from_lines(
-        per_game, advanced, team_wins_df(tables.standings_rows, tables.franchise_names)),
+        clean_stat_lines_df(tables.per_game_rows), clean_advanced_lines_df(tables.advanced_rows),
+        team_wins_df(tables.standings_rows, tables.franchise_names), store_misses=True),
         rebuilt, ["season"])
     return read_rows(spark, table, SEASON_SCHEMA, ["season"]).join(
         F.broadcast(rebuilt), "season", "left_semi").select(*SEASON_COLUMNS)  # a few dozen seasons
 
 
-def join_miss_counts(per_game: DataFrame, advanced: DataFrame) -> DataFrame:
+def join_miss_counts(pairs: DataFrame) -> DataFrame:
     """Number of cleaned lines without a partner, per side, league and season."""
-    pairs = stint_pairs(per_game.drop("line_id"), advanced.drop("line_id", "mp_total"))
-    side = F.when(F.col("_adv").isNull(), F.lit("per_game")).otherwise(F.lit("advanced"))
-    return (pairs.where(F.col("_pg").isNull() | F.col("_adv").isNull())
-            .groupBy(side.alias("side"), "league_id", "season")
-            .agg(F.count(F.lit(1)).alias("misses")))
+    counts = pairs.where(~F.col("_matched")).groupBy("league_id", "season").agg(
+        F.count("_pg").alias("per_game"), F.count("_adv").alias("advanced"))
+    return counts.unpivot(["league_id", "season"], ["per_game", "advanced"], "side", "misses").where(
+        "misses > 0").select("side", "league_id", "season", "misses")
 
 
 # CSV options that make a write/read round trip exact: RFC 4180 quoting, no

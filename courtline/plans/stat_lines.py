@@ -28,6 +28,7 @@ PER_GAME_INTS = ["age", "g", "gs"]
 ADVANCED_INTS = ["age", "g"]
 # The columns the per-game and advanced lines of one player must share to join.
 STINT_KEY = ["league_id", "season", "player", "pos", "age", "tm", "g"]
+ADVANCED_STINT = {c: f"advanced_{c}" for c in STINT_KEY if c not in KEY}
 SEASON_TOTAL = "TOT"
 
 
@@ -197,14 +198,18 @@ def name_variant_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stint_pairs(per_game: DataFrame, advanced: DataFrame) -> DataFrame:
-    """Full outer join of cleaned per-game and advanced lines on the stint key.
+    """Players' cleaned per-game and advanced lines side by side, one row per player.
 
-    Each side is shuffled once; matched rows feed the season table and
-    one-sided rows are the join misses.
+    Cleaning deals either table by player and leaves one line each, so this join
+    shuffles nothing again. ``_pg`` and ``_adv`` tell which lines there are, and
+    ``_matched`` whether both agree on the stint key. The rest of the advanced
+    line's stint key is kept under the names in ``ADVANCED_STINT``.
     """
-    left = per_game.withColumn("_pg", F.lit(True))
-    right = advanced.withColumn("_adv", F.lit(True))
-    return left.join(right, STINT_KEY, "full_outer")
+    pairs = per_game.withColumn("_pg", F.lit(True)).join(
+        advanced.withColumnsRenamed(ADVANCED_STINT).withColumn("_adv", F.lit(True)),
+        KEY, "full_outer")
+    agree = reduce(Column.__and__, [F.col(c) == F.col(a) for c, a in ADVANCED_STINT.items()])
+    return pairs.withColumn("_matched", F.coalesce(agree, F.lit(False)))
 
 
 def stint_join_misses(spark: SparkSession, base: str) -> DataFrame:
@@ -212,9 +217,11 @@ def stint_join_misses(spark: SparkSession, base: str) -> DataFrame:
     tables = LeagueTables(spark, base)
     pairs = stint_pairs(clean_stat_lines_df(tables.per_game_rows),
                         clean_advanced_lines_df(tables.advanced_rows))
-    side = F.when(F.col("_adv").isNull(), F.lit("per_game")).otherwise(F.lit("advanced"))
-    return (pairs.where(F.col("_pg").isNull() | F.col("_adv").isNull())
-            .select(side.alias("side"), *STINT_KEY))
+    sides = F.array(
+        F.when(F.col("_pg"), F.struct(F.lit("per_game").alias("side"), *STINT_KEY)),
+        F.when(F.col("_adv"), F.struct(F.lit("advanced").alias("side"), *[
+            F.col(ADVANCED_STINT.get(c, c)).alias(c) for c in STINT_KEY])))
+    return pairs.where(~F.col("_matched")).select(F.inline(sides)).where("side IS NOT NULL")
 
 
 def approx_distinct_players(spark: SparkSession, base: str) -> DataFrame:
