stream_latest_stat_lines: a batch's rows are stored once, not three times

Symptom: stream_latest_stat_lines read 6.4 million rows to keep the lines of 995 thousand scraped ones current.
Evidence: To drop repeated line ids, all rows were shuffled with their text cells (157 MB) and stored. Their newest scrapes were then stored twice, in a copy of their own and in the table of newest scrapes, and each copy was read again.
Fix: Repeated line ids are found first, by the ids alone, and only their rows are brought together. The newest scrapes go straight to their table, and the cleaned lines are made from what was stored there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1305 -> 1080 s, shuffle 2.75 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.72 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 7765 -> 5086 s, shuffle 16.58 -> 13.42 GB, spill 18.50 -> 3.91 GB, read 19.92 -> 22.37 GB, longest task 96 -> 111 s, peak JVM execution memory of a task 1309 -> 810 MB; with hot keys, at 1 GB of input CPU 1482 -> 850 s, shuffle 2.75 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.72 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -33,18 +33,21 @@ def read_groups(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(folder) if folder else None
 
 
-def replace_groups(path: str, rows: DataFrame, groups: DataFrame, keys: list[str]) -> None:
+def replace_groups(path: str, rows: DataFrame, groups: DataFrame, keys: list[str]) -> str:
     """Make the groups listed in ``groups`` hold exactly ``rows``; other groups stay.
 
     The rows are stored by their last key, so that readers of one group skip the others.
+    Returns the folder that holds these rows and no others.
     """
     spark, name = rows.sparkSession, uuid.uuid4().hex
-    rows.write.partitionBy(keys[-1]).parquet(f"{path}/rows/folder={name}")
+    folder = f"{path}/rows/folder={name}"
+    rows.write.partitionBy(keys[-1]).parquet(folder)
     listed, old = groups.withColumn("folder", F.lit(name)), read_groups(spark, path)
     if old is not None:
         listed = listed.unionByName(old.join(groups, keys, "left_anti"))
     number = newest_list(spark, path)[0] + 1
     listed.write.parquet(f"{path}/groups/{number:09d}-{name}")
+    return folder
 
 
 def read_rows(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:

@@ -11,6 +11,7 @@ a replayed batch write the same content again, so restarts are exact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.operators.latest import latest_scrape
@@ -28,14 +29,28 @@ def _clean_schema(spark: SparkSession) -> T.StructType:
     return clean_stat_lines_df(empty).schema
 
 
+def one_row_per_line(rows: DataFrame) -> DataFrame:
+    """The rows without those that repeat a ``line_id``.
+
+    Ids that occur more than once are found first, and only their rows are brought
+    together. The others, wide with text cells, are neither shuffled nor stored for it.
+    """
+    repeated = materialize(rows.groupBy(F.col("line_id").alias("_id")).count()
+                           .where("count > 1").select("_id"), "repeated")
+    is_repeated = F.col("line_id").eqNullSafe(F.col("_id"))
+    kept = materialize(rows.join(repeated, is_repeated, "left_semi")
+                       .dropDuplicates(["line_id"]), "kept")
+    return rows.join(repeated, is_repeated, "left_anti").unionByName(kept)
+
+
 def merge_scrape_batch(spark: SparkSession, batch: DataFrame, raw_path: str,
                        clean_path: str) -> None:
     """Fold one batch of scraped rows into the raw-latest and cleaned tables."""
     touched = materialize(batch.select(*GROUP).distinct(), "touched")
     stored = read_rows(spark, raw_path, PER_GAME_ROWS, GROUP).join(touched, GROUP, "left_semi")
-    candidates = stored.unionByName(batch.select(*stored.columns)).dropDuplicates(["line_id"])
-    newest = materialize(latest_scrape(materialize(candidates, "candidates")), "newest")
-    replace_groups(raw_path, newest, touched, GROUP)
+    candidates = one_row_per_line(stored.unionByName(batch.select(*stored.columns)))
+    folder = replace_groups(raw_path, latest_scrape(candidates), touched, GROUP)
+    newest = spark.read.schema(PER_GAME_ROWS).parquet(folder).select(*stored.columns)
     replace_groups(clean_path, clean_stat_lines_df(newest), touched, GROUP)
 
 

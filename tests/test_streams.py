@@ -12,8 +12,12 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from courtline.operators.latest import latest_scrape
+from courtline.plans.stat_lines import clean_stat_lines_df
+from courtline.session import materialize
+from courtline.sources.tables import PER_GAME_ROWS, LeagueTables
 from courtline.sources.versions import read_rows
-from courtline.streaming import latest
+from courtline.streaming import latest, stat_lines
 from courtline.streaming.common import run_available, upsert_groups
 from tests.conftest import assert_same_rows, spark_rows
 
@@ -78,3 +82,42 @@ def test_standings_go_on_from_saved_progress(spark, tables_dir, tmp_path):
                   latest.STANDINGS_LATEST)
     again = read_rows(spark, out, latest.STANDINGS_LATEST, latest.LEAGUE_SEASON)
     assert_same_rows(spark_rows(again), want)
+
+
+def test_repeated_scrapes_leave_one_row_per_line(spark, tables_dir, tmp_path):
+    """Newer scrapes arrive first and twice over, then all rows, then the last batch again."""
+    rows, raw, clean = LeagueTables(spark, tables_dir).per_game_rows, *[
+        str(tmp_path / name) for name in ("raw", "clean")]
+    late = rows.where("line_id % 2 = 0 OR season = 2025")
+    for batch in (late.unionByName(late), rows, rows):
+        stat_lines.merge_scrape_batch(spark, batch, raw, clean)
+    lines = clean_stat_lines_df(rows)
+    stored = read_rows(spark, clean, lines.schema, stat_lines.GROUP)
+    assert_same_rows(spark_rows(stored), spark_rows(lines))
+    kept = read_rows(spark, raw, PER_GAME_ROWS, stat_lines.GROUP)
+    assert_same_rows(spark_rows(kept), spark_rows(latest_scrape(rows).select(*kept.columns)))
+
+
+def test_scraped_rows_are_stored_once(spark, tables_dir, tmp_path, monkeypatch):
+    """A batch's rows go straight to the table of newest scrapes, without copies on the way."""
+    copies = []
+
+    def noted(df, name):
+        stored = materialize(df, name)
+        copies.append(stored.count() if "pts" in stored.columns else 0)
+        return stored
+
+    monkeypatch.setattr(stat_lines, "materialize", noted)
+    stat_lines.merge_scrape_batch(spark, LeagueTables(spark, tables_dir).per_game_rows,
+                                  str(tmp_path / "raw"), str(tmp_path / "clean"))
+    assert sum(copies) == 0
+
+
+def test_one_row_per_line(spark):
+    """Of rows with the same id one stays, also where the id is missing."""
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (2, "c"), (None, "d"), (None, "e"),
+                                  (3, None)], "line_id long, player string")
+    kept = spark_rows(stat_lines.one_row_per_line(rows))
+    assert sorted(str(line_id) for line_id, _ in kept) == ["1", "2", "3", "None"]
+    assert {(1, "a"), (3, None)} < set(kept) < set(spark_rows(rows))
+    assert spark_rows(stat_lines.one_row_per_line(rows.limit(0))) == []
