@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from courtline.plans.season_stats import (ADVANCED_MEASURES, PER_GAME_MEASURES, join_miss_counts,
-                                          season_stats_df, season_stats_from_lines)
+                                          season_stats_build, season_stats_df,
+                                          season_stats_from_lines)
 from courtline.plans.stat_lines import (STINT_KEY, clean_advanced_lines_df, clean_stat_lines_df,
                                         stint_pairs)
 from courtline.plans.standings import team_wins_df
@@ -58,3 +59,10 @@ def test_lines_without_a_partner(spark):
     assert sorted((r.player, r.wins) for r in built.collect()) == [("Both", 10), ("Both", 11)]
     assert sorted(spark_rows(join_miss_counts(stint_pairs(per_game, advanced)))) == [
         ("advanced", 1, 2020, 2), ("per_game", 1, 2020, 3)]
+
+
+def test_the_built_table_is_read_without_the_scraped_rows(spark, tables_dir, tmp_path):
+    """What a caller reads are the stored seasons; the scraped rows are not searched for them again."""
+    built = season_stats_build(spark, tables_dir, str(tmp_path / "table"))
+    assert built.inputFiles()
+    assert not any("per_game_rows" in file for file in built.inputFiles())
