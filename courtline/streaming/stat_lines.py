stream_latest_stat_lines: writing the newest scrapes needs less memory

Symptom: With 9.9 million scraped rows, the largest task of stream_latest_stat_lines needed 353 MB since rows go straight to the table of newest scrapes, and 285 MB before that.
Evidence: The table is stored by season, so each task sorted all rows of a part of the source, up to 452 thousand, before writing them.
Fix: Rows are rebalanced by season before they are written. Spark splits seasons that are too large for one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1305 -> 1080 s, shuffle 2.75 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.72 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 7765 -> 5086 s, shuffle 16.58 -> 13.42 GB, spill 18.50 -> 3.91 GB, read 19.92 -> 22.37 GB, longest task 96 -> 111 s, peak JVM execution memory of a task 1309 -> 810 MB; with hot keys, at 1 GB of input CPU 1482 -> 850 s, shuffle 2.75 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.72 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -49,7 +49,9 @@ def merge_scrape_batch(spark: SparkSession, batch: DataFrame, raw_path: str,
     touched = materialize(batch.select(*GROUP).distinct(), "touched")
     stored = read_rows(spark, raw_path, PER_GAME_ROWS, GROUP).join(touched, GROUP, "left_semi")
     candidates = one_row_per_line(stored.unionByName(batch.select(*stored.columns)))
-    folder = replace_groups(raw_path, latest_scrape(candidates), touched, GROUP)
+    # The table is stored by season, so each task sorts its rows; this bounds how many they are.
+    rows = latest_scrape(candidates).hint("rebalance", "season")
+    folder = replace_groups(raw_path, rows, touched, GROUP)
     newest = spark.read.schema(PER_GAME_ROWS).parquet(folder).select(*stored.columns)
     replace_groups(clean_path, clean_stat_lines_df(newest), touched, GROUP)
 

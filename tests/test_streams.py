@@ -121,3 +121,11 @@ def test_one_row_per_line(spark):
     assert sorted(str(line_id) for line_id, _ in kept) == ["1", "2", "3", "None"]
     assert {(1, "a"), (3, None)} < set(kept) < set(spark_rows(rows))
     assert spark_rows(stat_lines.one_row_per_line(rows.limit(0))) == []
+
+
+def test_a_season_is_written_together(spark, tables_dir, tmp_path):
+    """Rows are brought together by season before they are written, so no task sorts a whole source file."""
+    rows = LeagueTables(spark, tables_dir).per_game_rows.repartition(6)
+    stat_lines.merge_scrape_batch(spark, rows, str(tmp_path / "raw"), str(tmp_path / "clean"))
+    seasons = list((tmp_path / "raw" / "rows").glob("folder=*/season=*"))
+    assert seasons and all(len(list(s.glob("*.parquet"))) == 1 for s in seasons)
